@@ -71,3 +71,27 @@ def comorbidity_count(flags: DataFrame, categories: list[str] | None = None) ->
     cats = sorted(categories or COMORBIDITY_CATEGORIES)
     total = sum((F.col(flag_column(c)).cast("int") for c in cats), F.lit(0))
     return flags.select("hadm_id", total.cast("int").alias("n_comorbidities"))
+
+
+def diagnosis_title_lookup(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each (normalised code, version) in use with its dictionary title, rows and stays."""
+    used = (diagnoses.where(F.col("icd_code").isNotNull())
+            .select(normalise_code("icd_code").alias("icd_code"), "icd_version", "hadm_id")
+            .groupBy("icd_code", "icd_version")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("hadm_id").alias("n_admissions")))
+    titles = dictionary.select("icd_code", "icd_version", "long_title").dropDuplicates(["icd_code", "icd_version"])
+    return used.join(titles, ["icd_code", "icd_version"], "left").select(
+        "icd_code", "icd_version", "long_title", "n_rows", "n_admissions")
+
+
+def crosswalk_coverage(diagnoses: DataFrame, best: DataFrame) -> DataFrame:
+    """Distinct version 9 codes in use (normalised) and their rows, by translation outcome."""
+    codes = (diagnoses.where((F.col("icd_version") == 9) & F.col("icd_code").isNotNull())
+             .select(normalise_code("icd_code").alias("icd9cm"))
+             .groupBy("icd9cm").agg(F.count(F.lit(1)).alias("n_rows")))
+    hits = best.select("icd9cm", F.col("approximate").alias("_approx"), F.lit(True).alias("_hit"))
+    joined = codes.join(hits, "icd9cm", "left")
+    outcome = (F.when(F.col("_hit") & (F.col("_approx") == "0"), "exact")
+               .when(F.col("_hit"), "approximate").otherwise("unmapped"))
+    return (joined.groupBy(outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("n_codes"), F.sum("n_rows").cast("bigint").alias("n_rows")))

@@ -111,3 +111,60 @@ def worst_lab_values(summary: DataFrame, directions: dict | None = None) -> Data
     return (summary.where(F.col("analyte").isin(list(directions)))
             .select("hadm_id", "analyte", kind_expr.alias("direction"),
                     expr.alias("worst_value"), "n_values"))
+
+
+def distinct_lab_events(labevents: DataFrame) -> DataFrame:
+    """One row per labevent_id (rows sharing an id are exact copies of one result)."""
+    return labevents.dropDuplicates(["labevent_id"])
+
+
+def lab_value_quantiles(labevents: DataFrame, items: DataFrame,
+                        probabilities=(0.05, 0.25, 0.5, 0.75, 0.95), accuracy: int = 10000) -> DataFrame:
+    """Approximate percentiles of each analyte over all results with a value, each labevent_id
+    once. Quantile sketches merge map-side, so the most common analyte is not one task's work;
+    ``accuracy`` 10,000 bounds the rank error at 1/10,000 of the count."""
+    vals = (labevents.where(F.col("valuenum").isNotNull())
+            .select("labevent_id", "itemid", "valuenum").join(items, "itemid"))
+    once = distinct_lab_events(vals)
+    q = once.groupBy("analyte").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.percentile_approx("valuenum", list(probabilities), accuracy).alias("q"))
+    names = ["p%02d" % round(p * 100) for p in probabilities]
+    return q.select("analyte", "n_values", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def lab_patient_reach(labevents: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Per item: exact row count and an estimate of distinct patients (HyperLogLog++ sketches,
+    merged map-side; ``rsd`` 0.005 keeps the estimate well inside 2% of the exact count)."""
+    return labevents.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.greatest(F.lit(1), F.approx_count_distinct("subject_id", rsd)).cast("bigint").alias("approx_patients"))
+
+
+def lab_item_usage(labevents: DataFrame, labitems: DataFrame) -> DataFrame:
+    """Per item of the dictionary or the results: dictionary fields and how often it is
+    measured (distinct results), with a value, in how many stays and patients."""
+    once = distinct_lab_events(labevents.select("labevent_id", "itemid", "hadm_id", "subject_id", "valuenum"))
+    usage = once.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count("valuenum").alias("n_with_value"),
+        F.count_distinct("hadm_id").alias("n_admissions"),
+        F.count_distinct("subject_id").alias("n_patients"))
+    out = labitems.select("itemid", "label", "fluid", "category").join(usage, "itemid", "full")
+    return out.select("itemid", "label", "fluid", "category",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ["n_events", "n_with_value", "n_admissions", "n_patients"]])
+
+
+def lab_timing_audit(labevents: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Per item, results in a known stay: charted before admission, after discharge, stored more
+    than 24 hours late, or with no store time (repeats counted each time)."""
+    labs = labevents.where(F.col("hadm_id").isNotNull()).select("hadm_id", "itemid", "charttime", "storetime")
+    stays = admissions.select("hadm_id", "admittime", "dischtime")
+    rows = labs.join(stays, "hadm_id")
+    late = F.col("storetime") > F.col("charttime") + F.expr("INTERVAL 24 HOURS")
+    return rows.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("charttime") < F.col("admittime")).alias("n_before_admit"),
+        F.count_if(F.col("charttime") > F.col("dischtime")).alias("n_after_discharge"),
+        F.count_if(late).alias("n_late"),
+        F.count_if(F.col("storetime").isNull()).alias("n_no_storetime"))
