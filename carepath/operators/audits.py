@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from carepath.functions.codes import diabetes_code_rule, normalise_code, strip_ws
 
-# Admission rules: reason -> condition under which the row cannot be used.
-QUARANTINE_RULES = {
-    "open_stay": F.col("dischtime").isNull(),
-    "negative_stay": F.col("dischtime") < F.col("admittime"),
-    "missing_expire_flag": F.col("hospital_expire_flag").isNull(),
-}
+
+def quarantine_rules() -> dict:
+    """Admission rules: reason -> condition under which the row cannot be used."""
+    return {
+        "open_stay": F.col("dischtime").isNull(),
+        "negative_stay": F.col("dischtime") < F.col("admittime"),
+        "missing_expire_flag": F.col("hospital_expire_flag").isNull(),
+    }
 
 
 def quarantine_reasons(admissions: DataFrame) -> DataFrame:
     """Admissions rows with an array ``reasons`` of the rules they fail (empty when clean)."""
     reasons = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                 for name, cond in QUARANTINE_RULES.items()]),
+                                 for name, cond in quarantine_rules().items()]),
                        lambda x: x.isNotNull())
     return admissions.withColumn("reasons", reasons)
 
