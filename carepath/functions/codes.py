@@ -28,13 +28,20 @@ def normalise_code(code) -> Column:
     return F.translate(F.upper(strip_ws(code)), ".", "")
 
 
+def _prefix_successor(prefix: str) -> str:
+    """Smallest string greater than every string that starts with ``prefix``'s first characters."""
+    return prefix[:-1] + chr(ord(prefix[-1]) + 1)
+
+
 def diabetes_code_rule(code="icd_code", version="icd_version") -> Column:
     """True for a diabetes code on the raw, uncleaned code (NULL code or version never match).
 
     Version 9: the code starts with '250'. Version 10: its first three characters lie between
-    'E08' and 'E13' in binary order, so case, padding and dots are not forgiven.
+    'E08' and 'E13' in binary order, so case, padding and dots are not forgiven. For three-letter
+    bounds that range test equals ``'E08' <= code < 'E14'`` on the whole code, which Parquet scans
+    can evaluate against row-group statistics, so it is written that way.
     """
     c, v = _col(code), _col(version)
     lo, hi = ICD10_DIABETES_RANGE
-    return F.coalesce(((v == 9) & c.startswith(ICD9_DIABETES_PREFIX))
-                      | ((v == 10) & F.substring(c, 1, 3).between(lo, hi)), F.lit(False))
+    return (((v == 9) & c.startswith(ICD9_DIABETES_PREFIX))
+            | ((v == 10) & (c >= F.lit(lo)) & (c < F.lit(_prefix_successor(hi)))))
