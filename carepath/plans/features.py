@@ -18,10 +18,23 @@ def cohort_of(spark: SparkSession, data_dir: str) -> DataFrame:
                              t.table("diagnoses_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"]))
 
 
+def stays_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's stays (same rows as the labelled cohort) without the labels.
+
+    Blocks that only need a stay's ids and times use this: it is a filtered scan and a semi join,
+    without the per-patient ordering the labels need.
+    """
+    t = open_tables(spark, data_dir)
+    adm, dx = (t.table("admissions", cohort_ops.ADMISSION_COLUMNS),
+               t.table("diagnoses_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"]))
+    return cohort_ops.eligible_admissions(cohort_ops.cohort_admissions(adm, dx)).select(
+        "subject_id", "hadm_id", "admittime", "dischtime")
+
+
 def _translated(spark, data_dir):
     t = open_tables(spark, data_dir)
     return codes.translate_codes(t.table("diagnoses_icd", ["hadm_id", "icd_code", "icd_version"]),
-                                 cohort_of(spark, data_dir), codes.crosswalk_best_match(t.gem))
+                                 stays_of(spark, data_dir), codes.crosswalk_best_match(t.gem))
 
 
 def crosswalk_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,23 +60,23 @@ def comorbidity_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return labs.last_lab_values(t.table("labevents", ["hadm_id", "itemid", "charttime", "valuenum"]),
-                                cohort_of(spark, data_dir))
+                                stays_of(spark, data_dir))
 
 
 def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return medications.medication_features(t.table("prescriptions", ["hadm_id", "drug"]),
-                                           cohort_of(spark, data_dir))
+                                           stays_of(spark, data_dir))
 
 
 def prior_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return _prior(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]),
-                  cohort_of(spark, data_dir))
+                  stays_of(spark, data_dir))
 
 
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _demographics(open_tables(spark, data_dir).patients, cohort_of(spark, data_dir))
+    return _demographics(open_tables(spark, data_dir).patients, stays_of(spark, data_dir))
 
 
 def features_from_cohort(spark: SparkSession, data_dir: str, cohort_df: DataFrame,

@@ -52,7 +52,7 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED)
 
 
 def patient_level_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.patient_split(fp.cohort_of(spark, data_dir)).select("hadm_id", "subject_id", "split")
+    return splits.patient_split(fp.stays_of(spark, data_dir)).select("hadm_id", "subject_id", "split")
 
 
 def _train_rows(spark, data_dir):
@@ -60,7 +60,8 @@ def _train_rows(spark, data_dir):
 
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.cv_folds(_train_rows(spark, data_dir)).select("hadm_id", "subject_id", "fold")
+    train = splits.patient_split(fp.stays_of(spark, data_dir)).where(F.col("split") == "train")
+    return splits.cv_folds(train).select("hadm_id", "subject_id", "fold")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

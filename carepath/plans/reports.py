@@ -37,13 +37,14 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return medications.top_drugs(t.table("prescriptions", ["hadm_id", "drug"]), fp.cohort_of(spark, data_dir))
+    return medications.top_drugs(t.table("prescriptions", ["hadm_id", "drug"]), fp.stays_of(spark, data_dir))
 
 
 def readmission_rate_by_prior_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     c = fp.cohort_of(spark, data_dir)
-    prior = prior_utilization(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]), c)
+    prior = prior_utilization(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]),
+                              fp.stays_of(spark, data_dir))
     return reports.readmission_rate_by_prior_admissions(c, prior)
 
 
@@ -63,7 +64,7 @@ def lab_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_diagnosis_group(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return reports.primary_diagnosis_group(t.table("diagnoses_icd", DX_COLUMNS), fp.cohort_of(spark, data_dir))
+    return reports.primary_diagnosis_group(t.table("diagnoses_icd", DX_COLUMNS), fp.stays_of(spark, data_dir))
 
 
 def readmission_rate_by_diagnosis_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def diagnosis_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return labs.lab_summary_stats(t.labevents, fp.cohort_of(spark, data_dir), _items(t))
+    return labs.lab_summary_stats(t.labevents, fp.stays_of(spark, data_dir), _items(t))
 
 
 def worst_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def lab_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def icd_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return reports.icd_version_mix(t.table("diagnoses_icd", DX_COLUMNS), fp.cohort_of(spark, data_dir))
+    return reports.icd_version_mix(t.table("diagnoses_icd", DX_COLUMNS), fp.stays_of(spark, data_dir))
 
 
 def medication_class_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
