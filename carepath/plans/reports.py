@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepath.functions.concepts import COMORBIDITY_CATEGORIES
 from carepath.operators import audits, codes, labs, medications, reports
-from carepath.operators import schema_checks
+from carepath.operators import schema_checks, stay_audits
 from carepath.operators.utilization import prior_utilization
 from carepath.plans import features as fp
 from carepath.plans.cohort import BUILD_COHORT_SQL
@@ -394,3 +395,45 @@ SELECT outcome, count(*) AS n_codes, sum(n_rows) AS n_rows FROM o GROUP BY outco
 
 LOAD_HOSP_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in schema_checks.HOSP_TABLES)
+
+
+# Added audits of stay timing and lab values.
+
+
+def stay_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return stay_audits.stay_overlap_audit(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]))
+
+
+def readmission_label_censoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort stays whose follow-up ends within 30 days of the last admission in the data."""
+    t = open_tables(spark, data_dir)
+    # One value: the latest admit time, the end of what the data can show.
+    end = t.table("admissions", ["admittime"]).agg(F.max("admittime")).first()[0]
+    return stay_audits.readmission_label_censoring(fp.cohort_of(spark, data_dir), F.lit(end))
+
+
+def lab_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return stay_audits.lab_value_outliers(t.table("labevents", ["labevent_id", "itemid", "valuenum"]))
+
+
+STAY_OVERLAP_AUDIT_SQL = """
+WITH p AS (SELECT subject_id, admittime, dischtime,
+                  lead(admittime) OVER (PARTITION BY subject_id ORDER BY admittime, hadm_id) AS nxt
+           FROM admissions),
+k AS (SELECT subject_id, 'overlap' AS kind FROM p WHERE nxt < dischtime
+      UNION ALL SELECT subject_id, 'same_admittime' FROM p WHERE nxt = admittime
+      UNION ALL SELECT subject_id, 'same_day_return' FROM p
+                WHERE date_diff('day', CAST(dischtime AS DATE), CAST(nxt AS DATE)) = 0)
+SELECT kind, count(*) AS n_pairs, count(DISTINCT subject_id) AS n_patients FROM k GROUP BY kind
+"""
+
+READMISSION_LABEL_CENSORING_SQL = f"""
+SELECT hadm_id, subject_id, dischtime,
+       date_diff('day', CAST(dischtime AS DATE), CAST((SELECT max(admittime) FROM admissions) AS DATE))
+         AS follow_up_days
+FROM {COHORT} c
+WHERE readmitted_30d = 0 AND dischtime IS NOT NULL
+  AND date_diff('day', CAST(dischtime AS DATE), CAST((SELECT max(admittime) FROM admissions) AS DATE)) < 30
+"""

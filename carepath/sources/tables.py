@@ -24,8 +24,18 @@ def _candidates(data_dir: str, table: str) -> list[tuple[str, str]]:
             (base, "parquet")]
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str, fmt: str | None = None) -> tuple[DataFrame, str, str]:
-    """Open a table as stored (all its columns, stored types). Returns (frame, path, format)."""
+    """Open a table as stored (all its columns, stored types). Returns (frame, path, format).
+
+    ``data_dir`` may also name a catalog database as ``catalog:<database>``; the table is then
+    read by its qualified name ``<database>.<table>``.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        name = f"{data_dir[len(CATALOG_PREFIX):]}.{table}"
+        return spark.table(name), name, "table"
     last_error: Exception | None = None
     for path, kind in _candidates(data_dir, table):
         if fmt and kind != fmt:

@@ -43,3 +43,21 @@ def test_lab_patient_reach_within_two_percent(spark):
             assert r["n_rows"] == rows[r["itemid"]]
             assert r["approx_patients"] >= 1
             assert abs(r["approx_patients"] - exact[r["itemid"]]) <= 0.02 * exact[r["itemid"]]
+
+
+def test_lab_value_outliers_consistent_with_brute_force(spark):
+    folder = data_dir("sf0.01")
+    con = duck(folder)
+    vals = {}
+    for item, v in con.execute("SELECT itemid, valuenum FROM (SELECT DISTINCT ON (labevent_id) * FROM labevents) "
+                               "WHERE valuenum IS NOT NULL").fetchall():
+        vals.setdefault(item, []).append(v)
+    got = {r["itemid"]: r for r in reports.lab_value_outliers(spark, folder).collect()}
+    assert set(got) == set(vals)
+    for item, vs in vals.items():
+        r = got[item]
+        n = len(vs)
+        assert r["n_values"] == n and r["median"] in vs
+        assert sum(x <= r["median"] for x in vs) >= 0.49 * n and sum(x < r["median"] for x in vs) <= 0.51 * n
+        assert r["n_over_factor"] == sum(1 for x in vs if r["median"] > 0 and x > 10 * r["median"])
+        assert r["n_negative"] == sum(1 for x in vs if x < 0)

@@ -95,3 +95,13 @@ def test_quarantine_partitions_admissions(spark):
     assert reasons.select("hadm_id").distinct().count() == held.count()
     assert set(held.columns) >= set(adm.columns) | {"reason"}
     assert reasons.where(F.col("reason") == "open_stay").count() == adm.where(F.col("dischtime").isNull()).count()
+
+
+def test_catalog_tables_by_qualified_name(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS carepath_test_hosp")
+    spark.read.parquet(f"{data_dir('odd')}/prescriptions.parquet").createOrReplaceTempView("rx_src")
+    spark.sql("DROP TABLE IF EXISTS carepath_test_hosp.prescriptions")
+    spark.sql("CREATE TABLE carepath_test_hosp.prescriptions USING parquet AS SELECT * FROM rx_src")
+    df = read_source(spark, "catalog:carepath_test_hosp", "prescriptions")
+    assert df.columns == ["subject_id", "hadm_id", "drug"]
+    assert df.count() == spark.table("rx_src").count()
