@@ -1,8 +1,9 @@
 """Structured Streaming upkeep of the cohort and of last lab values.
 
-Results are snapshot tables: each micro-batch writes one complete version, partitioned by
-``version`` (the batch id) with dynamic partition overwrite, so a batch replayed after a restart
-replaces its own version instead of adding rows. ``read_result`` returns the latest version.
+Results are bucketed, versioned tables: each micro-batch rewrites only the hash buckets its
+changes touch, as a new version (the batch id) written with dynamic partition overwrite, so a
+batch replayed after a restart replaces its own versions instead of adding rows. ``read_result``
+returns the latest version of every bucket.
 """
 
 from carepath.streaming.snapshots import read_result

@@ -7,8 +7,8 @@ Both sources are read as file streams and unioned into one stream of envelopes,
    partition overwrite makes a replayed batch replace its own files);
 2. finds the patients the batch touches and rebuilds their cohort rows from everything landed so
    far, with the same operators as the batch job, reading only their buckets;
-3. writes a new result version: the previous version without those patients plus their rebuilt
-   rows.
+3. upserts the result by patient: the touched patients' rows are replaced by their rebuilt rows,
+   rewriting only the result buckets they hash to.
 
 A stay enters once a matching diagnosis arrives, whichever came first, and labels of earlier
 stays change when a later stay of the patient arrives.
@@ -22,17 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepath.operators import cohort as cohort_ops
 from carepath.sources.schemas import FULL, declared_schema
-from carepath.streaming.snapshots import read_result, write_version
+from carepath.streaming.snapshots import N_BUCKETS, bucket_of, upsert
 
-N_BUCKETS = 64
 ADM = cohort_ops.ADMISSION_COLUMNS
 DX = ["subject_id", "hadm_id", "icd_code", "icd_version"]
 
 
-def _bucket(col: str = "subject_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(N_BUCKETS)).cast("int")
-
-
 def envelope_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Admissions and diagnoses streams as one stream of (kind, admission struct, diagnosis struct)."""
@@ -65,30 +60,24 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     adm = batch.where(F.col("kind") == "admission").select("adm.*")
     dx = batch.where(F.col("kind") == "diagnosis").select("dx.*")
     for df, name in ((adm, "admissions"), (dx, "diagnoses_icd")):
-        (df.withColumn("bucket", _bucket()).withColumn("batch", F.lit(int(batch_id)))
+        (df.withColumn("bucket", bucket_of("subject_id")).withColumn("batch", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(f"{state_dir}/{name}"))
     touched = adm.select("subject_id").unionByName(dx.select("subject_id")).distinct()
     # The set of touched buckets is at most N_BUCKETS small integers.
-    buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-    previous = read_result(spark, result_dir)
+    buckets = [r[0] for r in touched.select(bucket_of("subject_id").alias("b")).distinct().collect()]
     if not buckets:
-        if previous is not None:
-            write_version(previous, result_dir, batch_id)
-        return
-    landed_adm = _landed(spark, f"{state_dir}/admissions", buckets)
-    landed_dx = _landed(spark, f"{state_dir}/diagnoses_icd", buckets)
-    if landed_adm is None or landed_dx is None:
-        rebuilt = None
-    else:
-        rebuilt = cohort_ops.cohort(
-            landed_adm.join(touched, "subject_id", "left_semi").select(*ADM),
-            landed_dx.join(touched, "subject_id", "left_semi").select(*DX))
-    kept = previous.join(touched, "subject_id", "left_anti") if previous is not None else None
-    if kept is None and rebuilt is None:
         return
-    result = rebuilt if kept is None else (kept if rebuilt is None else kept.unionByName(rebuilt))
-    write_version(result.select(*cohort_ops.COHORT_COLUMNS), result_dir, batch_id)
+
+    def landed(name: str, cols: list[str]) -> DataFrame:
+        rows = _landed(spark, f"{state_dir}/{name}", buckets)
+        if rows is None:
+            return spark.createDataFrame([], declared_schema(name, cols))
+        return rows.select(*cols).join(touched, "subject_id", "left_semi")
+
+    rebuilt = cohort_ops.cohort(landed("admissions", ADM), landed("diagnoses_icd", DX))
+    upsert(spark, result_dir, batch_id, "subject_id", rebuilt.select(*cohort_ops.COHORT_COLUMNS),
+           replaced_keys=touched)
 
 
 def start_cohort_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str,

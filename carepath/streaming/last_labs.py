@@ -4,8 +4,8 @@ Lab rows arrive as files (oldest first). Each micro-batch keeps candidate rows o
 cohort (key analyte, a value, charted at or before discharge) and folds them into Spark's
 checkpointed aggregation state: per stay and analyte the maximum of (charttime, valuenum). A late
 row charted earlier than one already seen cannot win; a late row that is the latest does; a
-re-sent row changes nothing because the maximum is idempotent. After every batch the complete
-aggregate is written as a new snapshot version, so the result table reflects all rows so far.
+re-sent row changes nothing because the maximum is idempotent. Each batch emits only the stays
+whose aggregate changed (update mode) and upserts them into the result table by hadm_id.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carepath.functions.concepts import LAST_LAB_ANALYTES
 from carepath.operators.labs import all_item_ids, analyte_of
 from carepath.sources.schemas import FULL, declared_schema
-from carepath.streaming.snapshots import write_version
+from carepath.streaming.snapshots import upsert
 
 
 def lab_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -52,9 +52,9 @@ def start_last_lab_stream(spark: SparkSession, landing_dir: str, cohort_df: Data
     agg = last_lab_aggregate(lab_stream(spark, landing_dir, max_files_per_trigger), cohort_df)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(values_of(batch), result_dir, batch_id)
+        upsert(spark, result_dir, batch_id, "hadm_id", values_of(batch))
 
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

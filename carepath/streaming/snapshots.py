@@ -1,4 +1,11 @@
-"""Versioned snapshot tables written from ``foreachBatch``."""
+"""Result tables kept current from ``foreachBatch``: bucketed, versioned upserts.
+
+Rows are hashed on a key into buckets. A micro-batch rewrites only the buckets its changes touch,
+as a new ``version`` (the batch id) of those buckets; readers take the latest version of every
+bucket. Writing uses dynamic partition overwrite, so a batch replayed after a restart replaces the
+versions it wrote before instead of adding rows. Old versions stay until a retention job removes
+them.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "version"
+BUCKET = "bucket"
+N_BUCKETS = 64
 
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as version ``batch_id`` of the table at ``path`` (replacing that version only)."""
-    (df.withColumn(VERSION, F.lit(int(batch_id)).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(VERSION).parquet(path))
+def bucket_of(key: str, n_buckets: int = N_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest complete version of a snapshot table, or None before the first batch."""
+def _table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        table = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    latest = table.agg(F.max(VERSION).alias(VERSION))
-    return table.join(latest, VERSION).drop(VERSION)
+
+
+def _latest(table: DataFrame) -> DataFrame:
+    # One row per bucket: the newest version of each (read from partition values).
+    newest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return table.join(newest, [BUCKET, VERSION])
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of a result table, or None before the first batch."""
+    table = _table(spark, path)
+    return None if table is None else _latest(table).drop(BUCKET, VERSION)
+
+
+def upsert(spark: SparkSession, path: str, batch_id: int, key: str, changed: DataFrame,
+           replaced_keys: DataFrame | None = None, n_buckets: int = N_BUCKETS) -> None:
+    """Replace the rows whose ``key`` is in ``replaced_keys`` (default: the keys of ``changed``)
+    by ``changed``, rewriting only the buckets involved."""
+    replaced = (replaced_keys if replaced_keys is not None else changed).select(key).distinct()
+    replaced = replaced.withColumn(BUCKET, bucket_of(key, n_buckets))
+    # At most n_buckets small integers.
+    touched = [r[0] for r in replaced.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = _table(spark, path)
+    fresh = changed.withColumn(BUCKET, bucket_of(key, n_buckets))
+    if current is not None:
+        kept = (_latest(current.where(F.col(BUCKET).isin(touched))).drop(VERSION)
+                .join(replaced.select(key), key, "left_anti"))
+        fresh = kept.unionByName(fresh.select(*kept.columns))
+    (fresh.withColumn(VERSION, F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET, VERSION).parquet(path))
+
