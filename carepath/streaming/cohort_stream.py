@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepath.operators import cohort as cohort_ops
 from carepath.sources.schemas import FULL, declared_schema
-from carepath.streaming.snapshots import N_BUCKETS, bucket_of, upsert
+from carepath.streaming.snapshots import bucket_of, upsert
 
 ADM = cohort_ops.ADMISSION_COLUMNS
 DX = ["subject_id", "hadm_id", "icd_code", "icd_version"]
@@ -64,7 +64,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(f"{state_dir}/{name}"))
     touched = adm.select("subject_id").unionByName(dx.select("subject_id")).distinct()
-    # The set of touched buckets is at most N_BUCKETS small integers.
+    # The touched buckets are a few small integers (at most the bucket count).
     buckets = [r[0] for r in touched.select(bucket_of("subject_id").alias("b")).distinct().collect()]
     if not buckets:
         return
