@@ -123,11 +123,16 @@ def run_score(spark, args) -> int:
 
 
 def run_stream_labs(spark, args) -> int:
-    from carepath.plans.features import cohort_of
+    from carepath.plans.features import stays_of
+    from carepath.session import scratch_path
     from carepath.streaming.last_labs import start_last_lab_stream
-    cohort_df = read_parquet(spark, args.cohort) if args.cohort else cohort_of(spark, args.data_dir)
+    if args.cohort:
+        cohort_df = read_parquet(spark, args.cohort)
+    else:
+        path = scratch_path(spark, "lab-stream-cohort")
+        cohort_df = read_parquet(spark, write_parquet(stays_of(spark, args.data_dir), path))
     q = start_last_lab_stream(spark, args.landing, cohort_df, args.checkpoint, args.result,
-                              available_now=not args.continuous)
+                              available_now=not args.continuous, state_partitions=args.state_partitions)
     q.awaitTermination()
     return 0
 
@@ -196,6 +201,8 @@ def parser() -> argparse.ArgumentParser:
     sl.add_argument("--checkpoint", required=True)
     sl.add_argument("--result", required=True)
     sl.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    sl.add_argument("--state-partitions", type=int, default=None,
+                    help="parts of the aggregation state, fixed at the first start")
     sl.set_defaults(fn=run_stream_labs)
 
     scs = sub.add_parser("stream-cohort", help="keep the labelled cohort current from arriving files")

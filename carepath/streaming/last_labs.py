@@ -47,8 +47,14 @@ def values_of(agg: DataFrame, analytes: dict[str, list[int]] | None = None) -> D
 
 def start_last_lab_stream(spark: SparkSession, landing_dir: str, cohort_df: DataFrame,
                           checkpoint_dir: str, result_dir: str, available_now: bool = True,
-                          max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the stream; progress and aggregation state live in ``checkpoint_dir``."""
+                          max_files_per_trigger: int = 1, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the stream; progress and aggregation state live in ``checkpoint_dir``.
+
+    ``cohort_df`` needs hadm_id and dischtime. It is joined to every micro-batch, so pass a
+    written table (for example the cohort Parquet written by the cohort job), not a plan that
+    would be recomputed per batch. ``state_partitions`` sizes the aggregation state on the first
+    start (about one part per core of the streaming job is a good start).
+    """
     agg = last_lab_aggregate(lab_stream(spark, landing_dir, max_files_per_trigger), cohort_df)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -57,4 +63,21 @@ def start_last_lab_stream(spark: SparkSession, landing_dir: str, cohort_df: Data
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)
+
+
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose aggregation state is split into ``state_partitions`` parts.
+
+    Spark fixes the number of state partitions when a query first starts (from the session's
+    shuffle partition setting) and keeps it in the checkpoint; it is set only for the start call.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
