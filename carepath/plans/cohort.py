@@ -21,45 +21,55 @@ def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_code_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (patient, stay) pairs carrying a diabetes code by the raw code rule."""
     t = open_tables(spark, data_dir)
     return ops.diagnosis_code_match(t.table("diagnoses_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"]))
 
 
 def cohort_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission columns of every stay whose (patient, stay) pair carries a diabetes code."""
     return ops.cohort_admissions(*_cohort_inputs(spark, data_dir))
 
 
 def eligible_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diabetic stays left after removing deaths and discharges to hospice."""
     return ops.eligible_admissions(ops.cohort_admissions(*_cohort_inputs(spark, data_dir)))
 
 
 def next_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each eligible stay with the admit time of the patient's next eligible stay."""
     eligible = ops.eligible_admissions(ops.cohort_admissions(*_cohort_inputs(spark, data_dir)))
     return ops.next_admission(eligible).select("subject_id", "hadm_id", "admittime", "next_admittime")
 
 
 def readmission_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap and inclusive readmission label of every cohort stay at 7, 30 and 90 days."""
     return ops.readmission_labels(ops.cohort(*_cohort_inputs(spark, data_dir)))
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort size, distinct patients and 30-day readmission rate (one row)."""
     return ops.cohort_summary(ops.cohort(*_cohort_inputs(spark, data_dir)))
 
 
 def cohort_all_cause_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort with return counted to the patient's next admission of any kind."""
     return ops.build_cohort(*_cohort_inputs(spark, data_dir), next_from="all")
 
 
 def cohort_strict_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort when stays with an unknown discharge location are also excluded."""
     return ops.build_cohort(*_cohort_inputs(spark, data_dir), keep_unknown_location=False)
 
 
 def discharge_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per stored discharge location, to check the exclusion patterns."""
     t = open_tables(spark, data_dir)
     return ops.discharge_location_counts(t.table("admissions", ["discharge_location"]))
 
 
 def cohort_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attrition from all admissions to the labelled cohort, one row per step."""
     return ops.cohort_flow_counts(*_cohort_inputs(spark, data_dir))
 
 

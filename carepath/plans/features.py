@@ -13,6 +13,7 @@ from carepath.plans.cohort import BUILD_COHORT_SQL
 
 
 def cohort_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled cohort (unordered) of a data folder, the input of the label-based reports."""
     t = open_tables(spark, data_dir)
     return cohort_ops.cohort(t.table("admissions", cohort_ops.ADMISSION_COLUMNS),
                              t.table("diagnoses_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"]))
@@ -38,44 +39,53 @@ def _translated(spark, data_dir):
 
 
 def crosswalk_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One version 10 target per version 9 code, exact matches before approximate."""
     return codes.crosswalk_best_match(open_tables(spark, data_dir).gem)
 
 
 def translate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version 10 code of every diagnosis row of a cohort stay."""
     return _translated(spark, data_dir)
 
 
 def unmapped_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort diagnosis rows, and those without a version 10 code."""
     return codes.unmapped_code_audit(_translated(spark, data_dir))
 
 
 def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort stay, one flag per comorbidity category from its own codes."""
     return codes.comorbidity_flags(_translated(spark, data_dir), open_tables(spark, data_dir).comorbidity_map)
 
 
 def comorbidity_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of comorbidity categories flagged per cohort stay."""
     return codes.comorbidity_count(comorbidity_flags(spark, data_dir))
 
 
 def last_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last HbA1c, glucose and creatinine charted at or before discharge, per cohort stay."""
     t = open_tables(spark, data_dir)
     return labs.last_lab_values(t.table("labevents", ["hadm_id", "itemid", "charttime", "valuenum"]),
                                 stays_of(spark, data_dir))
 
 
 def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct drugs and insulin / metformin / sulfonylurea flags per cohort stay."""
     t = open_tables(spark, data_dir)
     return medications.medication_features(t.table("prescriptions", ["hadm_id", "drug"]),
                                            stays_of(spark, data_dir))
 
 
 def prior_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier stays of the patient and whole days since the latest ended, per cohort stay."""
     t = open_tables(spark, data_dir)
     return _prior(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]),
                   stays_of(spark, data_dir))
 
 
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and anchor age per cohort stay whose patient is known."""
     return _demographics(open_tables(spark, data_dir).patients, stays_of(spark, data_dir))
 
 
@@ -104,6 +114,7 @@ def _cohort_inputs(spark, data_dir):
 
 
 def null_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten feature-table columns with the highest NULL share, with the table size."""
     return feat.null_rate_profile(build_features(spark, data_dir))
 
 
@@ -139,6 +150,7 @@ FROM ({TRANSLATE_CODES_SQL}) t
 
 
 def comorbidity_flags_sql(categories: list[str]) -> str:
+    """DuckDB statement of the comorbidity flags for the given categories."""
     flags = ",\n".join(
         f"  coalesce(bool_or(m.category = '{c}'), false) AS elix_{c.lower()}" for c in sorted(categories))
     return f"""
@@ -210,6 +222,7 @@ SELECT c.hadm_id, p.gender, p.anchor_age FROM {COHORT} c JOIN patients p ON c.su
 
 
 def build_features_sql() -> str:
+    """DuckDB statement of the whole feature table."""
     from carepath.operators.features import feature_columns
     cols = ", ".join(
         "coalesce(u.prior_admission_count, 0) AS prior_admission_count" if c == "prior_admission_count"

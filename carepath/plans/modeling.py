@@ -41,6 +41,7 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED) -> Prepared:
+    """Feature rows with splits written once, the encoder fitted on training rows, and encoded rows."""
     feats = fp.build_features(spark, data_dir)
     rows = materialize(spark, encoding.prepare_for_encoding(splits.patient_split(feats, seed)), "model-input")
     train = rows.where(F.col("split") == "train")
@@ -52,6 +53,7 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED)
 
 
 def patient_level_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, calibration or test split of every cohort stay, by patient."""
     return splits.patient_split(fp.stays_of(spark, data_dir)).select("hadm_id", "subject_id", "split")
 
 
@@ -60,11 +62,13 @@ def _train_rows(spark, data_dir):
 
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five patient-level cross-validation folds over the training stays."""
     train = splits.patient_split(fp.stays_of(spark, data_dir)).where(F.col("split") == "train")
     return splits.cv_folds(train).select("hadm_id", "subject_id", "fold")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class weights balancing readmitted and not-readmitted training stays."""
     return splits.class_weights(_train_rows(spark, data_dir))
 
 
@@ -106,12 +110,14 @@ def _test_scores(p: Prepared, names=training.MODELS) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC and Brier score of the three models on the same test stays."""
     p = prepare(spark, data_dir)
     m = metrics.summary_metrics(_test_scores(p), ["model"])
     return m.select("model", F.col("n").alias("n_test"), "positive_rate", "auc", "brier")
 
 
 def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed readmission in ten probability bins, per model."""
     return metrics.reliability_bins(_test_scores(prepare(spark, data_dir)), ["model"])
 
 
@@ -125,16 +131,19 @@ def _calibrated(p: Prepared, name: str, method: str) -> DataFrame:
 
 
 def platt_calibration(spark: SparkSession, data_dir: str, model: str = DEFAULT_CALIBRATED_MODEL) -> DataFrame:
+    """Platt-scaled probabilities of test stays, fitted on the calibration split."""
     out = _calibrated(prepare(spark, data_dir), model, "platt")
     return out.select("hadm_id", F.col("probability").alias("raw"), "calibrated")
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str, model: str = DEFAULT_CALIBRATED_MODEL) -> DataFrame:
+    """Isotonic-calibrated probabilities of test stays, fitted on the calibration split."""
     out = _calibrated(prepare(spark, data_dir), model, "isotonic")
     return out.select("hadm_id", F.col("probability").alias("raw"), "calibrated")
 
 
 def calibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier, log loss and calibration error of raw, Platt and isotonic probabilities."""
     p = prepare(spark, data_dir)
     parts = []
     for name in training.MODELS:
@@ -164,10 +173,12 @@ def _linear(spark, data_dir):
 
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test stay and encoded feature, its additive part of the logistic log-odds."""
     return _linear(spark, data_dir)[0]
 
 
 def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute linear attribution over test stays."""
     return explain.feature_importance(_linear(spark, data_dir)[0])
 
 
@@ -185,6 +196,7 @@ def tree_shap_attributions(spark: SparkSession, data_dir: str, n_samples: int =
 
 
 def subgroup_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrimination and calibration of each model by race, gender and age band."""
     p = prepare(spark, data_dir)
     scores = _test_scores(p)
     attrs = p.rows.select("hadm_id", "race", "gender", F.col("anchor_age"))

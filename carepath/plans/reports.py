@@ -19,29 +19,35 @@ DX_COLUMNS = ["subject_id", "hadm_id", "seq_num", "icd_code", "icd_version"]
 
 
 def readmission_rate_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort size and readmission rate by race, insurance, admission type, gender and age band."""
     return reports.readmission_rate_by_subgroup(fp.cohort_of(spark, data_dir),
                                                 open_tables(spark, data_dir).patients)
 
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of cohort stays each readmitted into the next within 30 days."""
     return reports.readmission_chains(fp.cohort_of(spark, data_dir))
 
 
 def days_to_readmission_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmitted cohort stays per calendar-day gap."""
     return reports.days_to_readmission_histogram(fp.cohort_of(spark, data_dir))
 
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient: stays, span of care, cohort stays, readmissions and in-hospital death."""
     t = open_tables(spark, data_dir)
     return reports.patient_timeline(t.admissions, fp.cohort_of(spark, data_dir), t.patients)
 
 
 def top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty drug names prescribed in the most cohort stays."""
     t = open_tables(spark, data_dir)
     return medications.top_drugs(t.table("prescriptions", ["hadm_id", "drug"]), fp.stays_of(spark, data_dir))
 
 
 def readmission_rate_by_prior_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate of cohort stays by number of earlier stays."""
     t = open_tables(spark, data_dir)
     c = fp.cohort_of(spark, data_dir)
     prior = prior_utilization(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]),
@@ -54,21 +60,25 @@ def _items(t):
 
 
 def lab_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of each key analyte over all results, for range review."""
     t = open_tables(spark, data_dir)
     return labs.lab_value_quantiles(t.table("labevents", ["labevent_id", "itemid", "valuenum"]), _items(t))
 
 
 def lab_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab item, rows and an estimate of distinct patients tested."""
     t = open_tables(spark, data_dir)
     return labs.lab_patient_reach(t.table("labevents", ["itemid", "subject_id"]))
 
 
 def primary_diagnosis_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body-system group of each cohort stay's primary diagnosis."""
     t = open_tables(spark, data_dir)
     return reports.primary_diagnosis_group(t.table("diagnoses_icd", DX_COLUMNS), fp.stays_of(spark, data_dir))
 
 
 def readmission_rate_by_diagnosis_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate of cohort stays by primary-diagnosis group."""
     t = open_tables(spark, data_dir)
     c = fp.cohort_of(spark, data_dir)
     groups = reports.primary_diagnosis_group(t.table("diagnoses_icd", DX_COLUMNS), c)
@@ -76,43 +86,52 @@ def readmission_rate_by_diagnosis_group(spark: SparkSession, data_dir: str) -> D
 
 
 def lab_item_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab dictionary joined to results: measurements, values, stays and patients per item."""
     t = open_tables(spark, data_dir)
     return labs.lab_item_usage(t.labevents, t.d_labitems)
 
 
 def diagnosis_title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned diagnosis code in use with its dictionary title and frequency."""
     t = open_tables(spark, data_dir)
     return codes.diagnosis_title_lookup(t.table("diagnoses_icd", DX_COLUMNS), t.d_icd_diagnoses)
 
 
 def lab_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort stay and analyte: count, min, max, mean, first, last and change during the stay."""
     t = open_tables(spark, data_dir)
     return labs.lab_summary_stats(t.labevents, fp.stays_of(spark, data_dir), _items(t))
 
 
 def worst_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort stay, the worst value of each key analyte during the stay."""
     return labs.worst_lab_values(lab_summary_stats(spark, data_dir))
 
 
 def comorbidity_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort stays with each comorbidity category, their share and readmission rate."""
     return reports.comorbidity_prevalence(fp.cohort_of(spark, data_dir), fp.comorbidity_flags(spark, data_dir))
 
 
 def lab_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cohort stays with a last HbA1c, glucose and creatinine value."""
     return reports.lab_coverage_report(fp.cohort_of(spark, data_dir), fp.last_lab_values(spark, data_dir))
 
 
 def icd_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort stays coded only in version 9, only in version 10, or in both."""
     t = open_tables(spark, data_dir)
     return reports.icd_version_mix(t.table("diagnoses_icd", DX_COLUMNS), fp.stays_of(spark, data_dir))
 
 
 def medication_class_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort stays given each diabetes drug class and their readmission rates."""
     return reports.medication_class_prevalence(fp.cohort_of(spark, data_dir),
                                                fp.medication_features(spark, data_dir))
 
 
 def admissions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions failing a usability rule, one row per failed rule."""
     return audits.admissions_quarantine(open_tables(spark, data_dir).admissions)
 
 
@@ -121,11 +140,13 @@ def _raw(spark, data_dir, name):
 
 
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly repeated rows in each clinical table and the crosswalk."""
     names = ["admissions", "patients", "diagnoses_icd", "labevents", "prescriptions", "gem"]
     return audits.duplicate_row_audit({n: _raw(spark, data_dir, n) for n in names})
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows naming no known stay, another patient's stay, or no stay."""
     t = open_tables(spark, data_dir)
     return audits.orphan_reference_audit(
         t.table("admissions", ["subject_id", "hadm_id"]), t.patients,
@@ -134,24 +155,29 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab item, results charted outside their stay or stored late."""
     t = open_tables(spark, data_dir)
     return labs.lab_timing_audit(t.labevents, t.admissions)
 
 
 def diagnosis_code_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coding version, untidy codes and diabetes matches the raw rule loses."""
     return audits.diagnosis_code_format_audit(open_tables(spark, data_dir).table("diagnoses_icd", DX_COLUMNS))
 
 
 def crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version 9 codes in use that translate exactly, approximately or not at all."""
     t = open_tables(spark, data_dir)
     return codes.crosswalk_coverage(t.table("diagnoses_icd", DX_COLUMNS), codes.crosswalk_best_match(t.gem))
 
 
 def source_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence, declared type and NULL count of every required source column."""
     return schema_checks.source_schema_report(spark, data_dir)
 
 
 def load_hosp_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed Parquet copies of the source tables, with rows read per table."""
     return schema_checks.load_hosp_tables(spark, data_dir, out_dir or scratch_path(spark, "typed"))
 
 
@@ -401,6 +427,7 @@ LOAD_HOSP_TABLES_SQL = "\nUNION ALL\n".join(
 
 
 def stay_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive stays that overlap, share an admit time or return on the discharge day."""
     t = open_tables(spark, data_dir)
     return stay_audits.stay_overlap_audit(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]))
 
@@ -414,6 +441,7 @@ def readmission_label_censoring(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def lab_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab item, the approximate median and values over ten times it or negative."""
     t = open_tables(spark, data_dir)
     return stay_audits.lab_value_outliers(t.table("labevents", ["labevent_id", "itemid", "valuenum"]))
 
