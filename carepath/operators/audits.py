@@ -61,14 +61,23 @@ def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _child_checks(name: str, child: DataFrame, stays: DataFrame, with_no_stay: bool) -> DataFrame:
+    """Reference counts of one child table.
+
+    Rows without a stay never take part in the join: a NULL key would send all of them (a large
+    share of the lab table) to one shuffle partition. They are counted in a separate pass over
+    the key column alone.
+    """
     keys = stays.select("hadm_id", F.col("subject_id").alias("_stay_subject"), F.lit(True).alias("_known"))
-    rows = child.select("hadm_id", "subject_id").join(keys, "hadm_id", "left")
-    aggs = [F.count_if(F.col("hadm_id").isNotNull() & F.col("_known").isNull()).alias(f"{name}.unknown_stay"),
-            F.count_if(F.col("_known") & ~F.col("subject_id").eqNullSafe(F.col("_stay_subject")))
-            .alias(f"{name}.subject_mismatch")]
-    if with_no_stay:
-        aggs.append(F.count_if(F.col("hadm_id").isNull()).alias(f"{name}.no_stay"))
-    return rows.agg(*aggs)
+    rows = (child.where(F.col("hadm_id").isNotNull()).select("hadm_id", "subject_id")
+            .join(keys, "hadm_id", "left"))
+    checks = rows.agg(
+        F.count_if(F.col("_known").isNull()).alias(f"{name}.unknown_stay"),
+        F.count_if(F.col("_known") & ~F.col("subject_id").eqNullSafe(F.col("_stay_subject")))
+        .alias(f"{name}.subject_mismatch"))
+    if not with_no_stay:
+        return _unpivot(checks)
+    no_stay = child.agg(F.count_if(F.col("hadm_id").isNull()).alias(f"{name}.no_stay"))
+    return _unpivot(checks).unionByName(_unpivot(no_stay))
 
 
 def _unpivot(row: DataFrame) -> DataFrame:
@@ -82,18 +91,13 @@ def orphan_reference_audit(admissions: DataFrame, patients: DataFrame, diagnoses
     """Nine reference checks: child rows naming an unknown stay, another patient's stay, or no
     stay, and admissions naming an unknown patient."""
     stays = admissions.select("hadm_id", "subject_id")
-    parts = [
-        _child_checks("diagnoses_icd", diagnoses, stays, False),
-        _child_checks("labevents", labevents, stays, True),
-        _child_checks("prescriptions", prescriptions, stays, True),
-        admissions.select("subject_id").join(patients.select("subject_id"), "subject_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("admissions.unknown_patient")),
-    ]
-    out = None
-    for p in parts:
-        u = _unpivot(p)
-        out = u if out is None else out.unionByName(u)
-    return out
+    unknown_patient = (admissions.select("subject_id")
+                       .join(patients.select("subject_id"), "subject_id", "left_anti")
+                       .agg(F.count(F.lit(1)).alias("admissions.unknown_patient")))
+    return (_child_checks("diagnoses_icd", diagnoses, stays, False)
+            .unionByName(_child_checks("labevents", labevents, stays, True))
+            .unionByName(_child_checks("prescriptions", prescriptions, stays, True))
+            .unionByName(_unpivot(unknown_patient)))
 
 
 def diagnosis_code_format_audit(diagnoses: DataFrame) -> DataFrame:
