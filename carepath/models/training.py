@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -69,6 +71,21 @@ def fit(name: str, encoded_train: DataFrame, setting=None, seed: int = DEFAULT_S
     return estimator(name, setting, seed).fit(encoded_train)
 
 
+def fit_many(specs: list[tuple], parallelism: int = 4) -> list:
+    """Fit several (name, rows, setting) specs, up to ``parallelism`` at a time.
+
+    Each fit is its own set of distributed Spark jobs; running a few at once keeps the cluster
+    busy when single fits are small, as Spark's CrossValidator does with its parallelism option.
+    """
+    def one(spec):
+        name, rows, setting = spec
+        return fit(name, rows, setting)
+    if parallelism <= 1 or len(specs) <= 1:
+        return [one(s) for s in specs]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(one, specs))
+
+
 def full_model(encoder: PipelineModel, classifier) -> PipelineModel:
     """One saved unit: the fitted encoding stages followed by the fitted classifier."""
     return PipelineModel(stages=[*encoder.stages, classifier])

@@ -101,10 +101,16 @@ train_random_forest = _train_job("random_forest")
 train_gradient_boosting = _train_job("gradient_boosting")
 
 
+def _fitted(p: Prepared, names=training.MODELS) -> dict:
+    """The named models fitted on the training stays (fitted concurrently)."""
+    fits = training.fit_many([(n, p.part("train"), None) for n in names], len(names))
+    return dict(zip(names, fits))
+
+
 def _test_scores(p: Prepared, names=training.MODELS) -> DataFrame:
     out = None
-    for name in names:
-        s = training.score(training.fit(name, p.part("train")), p.part("test"), name, p.odds)
+    for name, clf in _fitted(p, names).items():
+        s = training.score(clf, p.part("test"), name, p.odds)
         out = s if out is None else out.unionByName(s)
     return out
 
@@ -146,8 +152,7 @@ def calibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brier, log loss and calibration error of raw, Platt and isotonic probabilities."""
     p = prepare(spark, data_dir)
     parts = []
-    for name in training.MODELS:
-        clf = training.fit(name, p.part("train"))
+    for name, clf in _fitted(p).items():
         calib = training.score(clf, p.part("calibration"), name, p.odds)
         test = training.score(clf, p.part("test"), name, p.odds)
         platt = calibration.apply_platt(calibration.fit_platt(calib), test)
@@ -187,8 +192,7 @@ def tree_shap_attributions(spark: SparkSession, data_dir: str, n_samples: int =
     p = prepare(spark, data_dir)
     names = encoding.feature_names(p.encoded)
     out = None
-    for name in ["random_forest", "gradient_boosting"]:
-        clf = training.fit(name, p.part("train"))
+    for name, clf in _fitted(p, ["random_forest", "gradient_boosting"]).items():
         part = explain.sampled_shapley(clf, p.part("test"), p.part("train"), names, name, n_samples,
                                        odds=p.odds)
         out = part if out is None else out.unionByName(part)
@@ -216,23 +220,22 @@ def subgroup_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("n") < 50).alias("small"))
 
 
-def cross_validated_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_model_selection(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Five patient-level folds of the training stays; per model and setting, mean and standard
     deviation of the out-of-fold ROC AUC; the best mean is chosen per model."""
     p = prepare(spark, data_dir)
     train = splits.cv_folds(p.part("train"))
     train = materialize(spark, train.select("hadm_id", "subject_id", "features", "label", "weight",
                                             "readmitted_30d", "fold"), "cv-input")
+    specs = [(name, setting, fold) for name in training.MODELS
+             for setting in training.SETTING_GRID[name] for fold in range(splits.N_FOLDS)]
+    fits = training.fit_many([(n, train.where(F.col("fold") != k), s) for n, s, k in specs], parallelism)
     preds = None
-    for name in training.MODELS:
-        for setting in training.SETTING_GRID[name]:
-            for fold in range(splits.N_FOLDS):
-                fit_rows = train.where(F.col("fold") != fold)
-                clf = training.fit(name, fit_rows, setting)
-                s = training.score(clf, train.where(F.col("fold") == fold), name, p.odds).select(
-                    "model", F.lit(str(setting)).alias("setting"), F.lit(fold).alias("fold"),
-                    "probability", "readmitted_30d")
-                preds = s if preds is None else preds.unionByName(s)
+    for (name, setting, fold), clf in zip(specs, fits):
+        s = training.score(clf, train.where(F.col("fold") == fold), name, p.odds).select(
+            "model", F.lit(str(setting)).alias("setting"), F.lit(fold).alias("fold"),
+            "probability", "readmitted_30d")
+        preds = s if preds is None else preds.unionByName(s)
     per_fold = metrics.grouped_auc(preds, ["model", "setting", "fold"])
     summary = per_fold.groupBy("model", "setting").agg(
         F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
@@ -245,7 +248,7 @@ def cross_validated_model_selection(spark: SparkSession, data_dir: str) -> DataF
 def train_risk_model(spark: SparkSession, p: Prepared, model_dir: str) -> str:
     """Fit the three models, keep the one with the best ROC AUC on the calibration split, fit
     isotonic calibration on that split, and save both under ``model_dir``. Returns the name."""
-    fitted = {n: training.fit(n, p.part("train")) for n in training.MODELS}
+    fitted = _fitted(p)
     calib = None
     for n, clf in fitted.items():
         s = training.score(clf, p.part("calibration"), n, p.odds)
