@@ -19,7 +19,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import functions as F
 
 from carepath.operators import audits, cohort as cohort_ops, codes, features as feat
 from carepath.operators import schema_checks
