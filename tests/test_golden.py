@@ -137,3 +137,37 @@ def test_empty_inputs_keep_schema(spark, t):
     assert coh.count() == 0 and coh.columns == C.COHORT_COLUMNS
     s = C.cohort_summary(coh).first()
     assert (s["admissions"], s["patients"], s["readmission_rate"]) == (0, 0, None)
+
+
+def test_equal_admit_times_order_by_stay_id(spark):
+    # Made-up stays: two with the same admit time, then a third.
+    from carepath.sources.schemas import declared_schema
+    t0 = golden.ts("03-01", "08:00")
+    rows = [(7, 702, t0, golden.ts("03-02", "08:00"), None, 0, "HOME", "URGENT", "W", "M"),
+            (7, 701, t0, golden.ts("03-03", "08:00"), None, 0, "HOME", "URGENT", "W", "M"),
+            (7, 703, golden.ts("03-20", "08:00"), golden.ts("03-21", "08:00"), None, 0, "HOME", "URGENT", "W", "M")]
+    adm = spark.createDataFrame(rows, declared_schema("admissions"))
+    dx = spark.createDataFrame([(7, h, 1, "E119", 10) for h in (701, 702, 703)], declared_schema("diagnoses_icd"))
+    got = by_id(C.cohort(adm, dx))
+    assert got[701]["next_admittime"] == t0                       # 701 < 702: 702 follows it
+    assert got[701]["days_to_next_admission"] == -2 and got[701]["readmitted_30d"] == 1
+    assert got[702]["next_admittime"] == golden.ts("03-20", "08:00")
+    assert got[702]["days_to_next_admission"] == 18
+    assert got[703]["next_admittime"] is None and got[703]["readmitted_30d"] == 0
+
+
+def test_equal_chart_times_take_the_highest_value(spark, coh):
+    from carepath.sources.schemas import declared_schema
+    t1 = golden.ts("01-04", "06:00")
+    labs = spark.createDataFrame(
+        [(1, 1, 101, 1, 50931, t1, t1, None, 150.0), (2, 1, 101, 2, 52569, t1, t1, None, 160.0),
+         (3, 1, 101, 3, 50931, golden.ts("01-03", "06:00"), t1, None, 400.0),
+         (3, 1, 101, 3, 50931, golden.ts("01-03", "06:00"), t1, None, 400.0)],
+        declared_schema("labevents", ["labevent_id", "subject_id", "hadm_id", "specimen_id", "itemid",
+                                      "charttime", "storetime", "value", "valuenum"]))
+    last = by_id(labs_last(labs, coh))
+    assert last[101]["glucose_last"] == 160.0
+
+
+def labs_last(lab_rows, cohort_df):
+    return labs.last_lab_values(lab_rows.select("hadm_id", "itemid", "charttime", "valuenum"), cohort_df)
