@@ -168,3 +168,26 @@ def lab_timing_audit(labevents: DataFrame, admissions: DataFrame) -> DataFrame:
         F.count_if(F.col("charttime") > F.col("dischtime")).alias("n_after_discharge"),
         F.count_if(late).alias("n_late"),
         F.count_if(F.col("storetime").isNull()).alias("n_no_storetime"))
+
+
+def lab_trajectories(labevents: DataFrame, cohort_df: DataFrame, items: DataFrame) -> DataFrame:
+    """Per cohort stay and analyte, values charted during the stay (each labevent_id once): the
+    least-squares slope of value per day since admission (NULL with fewer than two distinct
+    times) and last / first value (NULL when the first is 0). Regression sums combine map-side."""
+    labs = (labevents.where(F.col("valuenum").isNotNull() & F.col("hadm_id").isNotNull())
+            .select("labevent_id", "hadm_id", "itemid", "charttime", "valuenum").join(items, "itemid"))
+    stays = cohort_df.where(F.col("dischtime").isNotNull()).select("hadm_id", "admittime", "dischtime")
+    cand = (labs.join(stays, "hadm_id")
+            .where(F.col("charttime").between(F.col("admittime"), F.col("dischtime"))))
+    once = cand.groupBy("hadm_id", "analyte", "labevent_id").agg(
+        F.max("charttime").alias("charttime"), F.max("valuenum").alias("valuenum"),
+        F.max("admittime").alias("admittime"))
+    days = (F.timestamp_diff("SECOND", F.col("admittime"), F.col("charttime")) / F.lit(86400.0))
+    stats = once.groupBy("hadm_id", "analyte").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.regr_slope(F.col("valuenum"), days).alias("slope_per_day"),
+        F.min(F.struct("charttime", "valuenum")).alias("_first"),
+        F.max(F.struct("charttime", "valuenum")).alias("_last"))
+    ratio = F.try_divide(F.col("_last.valuenum"), F.col("_first.valuenum"))
+    return stats.select("hadm_id", "analyte", "n_values", "slope_per_day",
+                        F.when(F.col("_first.valuenum") != 0, ratio).alias("last_to_first"))

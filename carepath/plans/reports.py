@@ -446,6 +446,27 @@ def lab_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stay_audits.lab_value_outliers(t.table("labevents", ["labevent_id", "itemid", "valuenum"]))
 
 
+def lab_trajectory_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort stay and key analyte, slope of values per day over the stay and last / first value."""
+    t = open_tables(spark, data_dir)
+    return labs.lab_trajectories(t.labevents, fp.stays_of(spark, data_dir), _items(t))
+
+
+LAB_TRAJECTORY_FEATURES_SQL = f"""
+WITH cand AS (
+  SELECT DISTINCT l.labevent_id, l.hadm_id, i.analyte, l.charttime, l.valuenum, c.admittime
+  FROM labevents l JOIN {_ITEMS} i ON l.itemid = i.itemid JOIN {COHORT} c ON l.hadm_id = c.hadm_id
+  WHERE l.valuenum IS NOT NULL AND l.charttime BETWEEN c.admittime AND c.dischtime)
+SELECT hadm_id, analyte, count(*) AS n_values,
+       CASE WHEN count(DISTINCT charttime) >= 2
+            THEN regr_slope(valuenum, date_diff('second', admittime, charttime) / 86400.0) END AS slope_per_day,
+       CASE WHEN arg_min(valuenum, (charttime, valuenum)) <> 0
+            THEN arg_max(valuenum, (charttime, valuenum)) / arg_min(valuenum, (charttime, valuenum)) END
+         AS last_to_first
+FROM cand GROUP BY hadm_id, analyte
+"""
+
+
 STAY_OVERLAP_AUDIT_SQL = """
 WITH p AS (SELECT subject_id, admittime, dischtime,
                   lead(admittime) OVER (PARTITION BY subject_id ORDER BY admittime, hadm_id) AS nxt
