@@ -26,21 +26,27 @@ def all_item_ids(items: dict[str, list[int]]) -> list[int]:
     return sorted({int(i) for ids in items.values() for i in ids})
 
 
-def analyte_items(labitems: DataFrame, fixed: dict[str, list[int]] | None = None,
-                  labelled: dict[str, str] | None = None) -> DataFrame:
-    """Table (itemid, analyte): fixed item ids plus dictionary items found by exact label."""
+def resolve_analytes(labitems: DataFrame, fixed: dict[str, list[int]] | None = None,
+                     labelled: dict[str, str] | None = None) -> dict[str, list[int]]:
+    """Analyte -> item ids: the fixed ids plus dictionary items with the given exact labels.
+
+    The dictionary rows read are those carrying one of a handful of labels, so the lookup is a
+    small bounded result; with literal ids the lab scans can filter item ids at the source.
+    """
     fixed = LAST_LAB_ANALYTES if fixed is None else fixed
     labelled = LABELLED_ANALYTES if labelled is None else labelled
-    spark = labitems.sparkSession
-    fixed_rows = [(int(i), a) for a, ids in fixed.items() for i in ids]
-    fixed_df = spark.createDataFrame(fixed_rows, "itemid bigint, analyte string")
-    label_expr = None
-    for analyte, label in labelled.items():
-        cond = F.col("label") == F.lit(label)
-        label_expr = F.when(cond, F.lit(analyte)) if label_expr is None else label_expr.when(cond, F.lit(analyte))
-    from_dict = (labitems.select("itemid", label_expr.alias("analyte"))
-                 .where(F.col("analyte").isNotNull()))
-    return fixed_df.unionByName(from_dict).distinct()
+    out = {a: sorted(int(i) for i in ids) for a, ids in fixed.items()}
+    by_label = {label: a for a, label in labelled.items()}
+    rows = labitems.where(F.col("label").isin(list(by_label))).select("itemid", "label").distinct().collect()
+    for r in rows:
+        out.setdefault(by_label[r["label"]], []).append(int(r["itemid"]))
+    return {a: sorted(set(ids)) for a, ids in out.items() if ids}
+
+
+def _tagged(labevents: DataFrame, analytes: dict[str, list[int]], cols: list[str]) -> DataFrame:
+    """Lab rows of the analytes' items with a value, tagged with their analyte."""
+    return (labevents.where(F.col("itemid").isin(all_item_ids(analytes)) & F.col("valuenum").isNotNull())
+            .select(*cols, analyte_of(analytes).alias("analyte")))
 
 
 def last_lab_values(labevents: DataFrame, cohort_df: DataFrame,
@@ -63,12 +69,11 @@ def last_lab_values(labevents: DataFrame, cohort_df: DataFrame,
     return last.select("hadm_id", *[F.col(f"{a}.valuenum").alias(f"{a}_last") for a in analytes])
 
 
-def lab_summary_stats(labevents: DataFrame, cohort_df: DataFrame, items: DataFrame) -> DataFrame:
+def lab_summary_stats(labevents: DataFrame, cohort_df: DataFrame, analytes: dict[str, list[int]]) -> DataFrame:
     """Per cohort stay and analyte, values charted during the stay (admit to discharge, both
     inclusive), each labevent_id once: count, min, max, mean, first, last and last - first."""
-    labs = (labevents.where(F.col("valuenum").isNotNull() & F.col("hadm_id").isNotNull())
-            .select("labevent_id", "hadm_id", "itemid", "charttime", "valuenum")
-            .join(items, "itemid"))
+    labs = _tagged(labevents.where(F.col("hadm_id").isNotNull()), analytes,
+                   ["labevent_id", "hadm_id", "charttime", "valuenum"])
     stays = cohort_df.where(F.col("dischtime").isNotNull()).select("hadm_id", "admittime", "dischtime")
     cand = (labs.join(stays, "hadm_id")
             .where(F.col("charttime").between(F.col("admittime"), F.col("dischtime"))))
@@ -118,13 +123,12 @@ def distinct_lab_events(labevents: DataFrame) -> DataFrame:
     return labevents.dropDuplicates(["labevent_id"])
 
 
-def lab_value_quantiles(labevents: DataFrame, items: DataFrame,
+def lab_value_quantiles(labevents: DataFrame, analytes: dict[str, list[int]],
                         probabilities=(0.05, 0.25, 0.5, 0.75, 0.95), accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles of each analyte over all results with a value, each labevent_id
     once. Quantile sketches merge map-side, so the most common analyte is not one task's work;
     ``accuracy`` 10,000 bounds the rank error at 1/10,000 of the count."""
-    vals = (labevents.where(F.col("valuenum").isNotNull())
-            .select("labevent_id", "itemid", "valuenum").join(items, "itemid"))
+    vals = _tagged(labevents, analytes, ["labevent_id", "valuenum"])
     once = distinct_lab_events(vals)
     q = once.groupBy("analyte").agg(
         F.count(F.lit(1)).alias("n_values"),
@@ -170,12 +174,12 @@ def lab_timing_audit(labevents: DataFrame, admissions: DataFrame) -> DataFrame:
         F.count_if(F.col("storetime").isNull()).alias("n_no_storetime"))
 
 
-def lab_trajectories(labevents: DataFrame, cohort_df: DataFrame, items: DataFrame) -> DataFrame:
+def lab_trajectories(labevents: DataFrame, cohort_df: DataFrame, analytes: dict[str, list[int]]) -> DataFrame:
     """Per cohort stay and analyte, values charted during the stay (each labevent_id once): the
     least-squares slope of value per day since admission (NULL with fewer than two distinct
     times) and last / first value (NULL when the first is 0). Regression sums combine map-side."""
-    labs = (labevents.where(F.col("valuenum").isNotNull() & F.col("hadm_id").isNotNull())
-            .select("labevent_id", "hadm_id", "itemid", "charttime", "valuenum").join(items, "itemid"))
+    labs = _tagged(labevents.where(F.col("hadm_id").isNotNull()), analytes,
+                   ["labevent_id", "hadm_id", "charttime", "valuenum"])
     stays = cohort_df.where(F.col("dischtime").isNotNull()).select("hadm_id", "admittime", "dischtime")
     cand = (labs.join(stays, "hadm_id")
             .where(F.col("charttime").between(F.col("admittime"), F.col("dischtime"))))

@@ -56,7 +56,7 @@ def readmission_rate_by_prior_admissions(spark: SparkSession, data_dir: str) ->
 
 
 def _items(t):
-    return labs.analyte_items(t.d_labitems)
+    return labs.resolve_analytes(t.d_labitems)
 
 
 def lab_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,11 @@ def test_diabetes_rule_reaches_the_scan(spark):
     text = plan_text(cohort.diagnosis_code_match(spark, data_dir("sf0.01")))
     dx_scan = [b for b in text.split("\n\n") if "diagnoses_icd.parquet" in b][0]
     assert "StringStartsWith(icd_code,250)" in dx_scan or "Or(" in dx_scan
+
+
+@pytest.mark.parametrize("job", [reports.lab_summary_stats, reports.lab_value_quantiles,
+                                 reports.lab_trajectory_features])
+def test_analyte_items_reach_the_lab_scan(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.01")))
+    lab_scan = [b for b in text.split("\n\n") if "labevents.parquet" in b][0]
+    assert "In(itemid" in lab_scan and "IsNotNull(valuenum)" in lab_scan
