@@ -83,3 +83,13 @@ def test_feature_encoding_vectors(spark):
     enc = modeling.feature_encoding(spark, data_dir("sf0.01")).collect()
     assert len({len(r["features"]) for r in enc}) == 1
     assert {r["split"] for r in enc} <= {"train", "calibration", "test"}
+
+
+def test_training_is_repeatable(spark):
+    folder = data_dir("sf0.01")
+    first = sorted(modeling.train_random_forest(spark, folder).collect())
+    second = sorted(modeling.train_random_forest(spark, folder).collect())
+    assert [r["hadm_id"] for r in first] == [r["hadm_id"] for r in second]
+    assert all(a["probability"] == pytest.approx(b["probability"], abs=1e-12) for a, b in zip(first, second))
+    split = {r["hadm_id"]: r["split"] for r in modeling.patient_level_split(spark, folder).collect()}
+    assert all(split[r["hadm_id"]] == "test" for r in first)
