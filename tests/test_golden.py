@@ -171,3 +171,16 @@ def test_equal_chart_times_take_the_highest_value(spark, coh):
 
 def labs_last(lab_rows, cohort_df):
     return labs.last_lab_values(lab_rows.select("hadm_id", "itemid", "charttime", "valuenum"), cohort_df)
+
+
+def test_features_when_no_code_translates(spark, coh, t):
+    # Made-up crosswalk without any of the cohort's version 9 codes, and a map no code reaches.
+    from carepath.sources.schemas import declared_schema
+    gem = spark.createDataFrame([("99999", "Z999", "0")], declared_schema("gem"))
+    cmap = spark.createDataFrame([("Q999", "CHF")], declared_schema("comorbidity_map"))
+    dx9 = t["diagnoses_icd"].where("icd_version = 9")
+    f = features.build_features(coh, t["admissions"], dx9, t["patients"], t["labevents"],
+                                t["prescriptions"], gem, cmap, golden.CATEGORIES)
+    assert f.columns == features.feature_columns(golden.CATEGORIES)
+    rows = f.collect()
+    assert len(rows) == 8 and all(r["elix_chf"] is None for r in rows)
