@@ -229,7 +229,12 @@ def cross_validated_model_selection(spark: SparkSession, data_dir: str, parallel
                                             "readmitted_30d", "fold"), "cv-input")
     specs = [(name, setting, fold) for name in training.MODELS
              for setting in training.SETTING_GRID[name] for fold in range(splits.N_FOLDS)]
-    fits = training.fit_many([(n, train.where(F.col("fold") != k), s) for n, s, k in specs], parallelism)
+    def fold_rows(k: int) -> DataFrame:
+        # Class weights of the four folds being fitted, not of the whole training split.
+        rows = train.where(F.col("fold") != k).drop("weight")
+        return splits.with_weights(rows, splits.class_weights(rows))
+
+    fits = training.fit_many([(n, fold_rows(k), s) for n, s, k in specs], parallelism)
     preds = None
     for (name, setting, fold), clf in zip(specs, fits):
         s = training.score(clf, train.where(F.col("fold") == fold), name, p.odds).select(
