@@ -49,3 +49,15 @@ def lab_value_outliers(labevents: DataFrame, factor: float = 10.0, accuracy: int
         F.count_if((F.col("median") > 0) & (F.col("valuenum") > F.col("median") * factor)).alias("n_over_factor"),
         F.count_if(F.col("valuenum") < 0).alias("n_negative"))
     return med.join(counts, "itemid").select("itemid", "n_values", "median", "n_over_factor", "n_negative")
+
+
+def readmission_label_with_censoring(cohort_df: DataFrame, data_end, horizon_days: int = 30) -> DataFrame:
+    """Every cohort stay with label_status: 'readmitted' (label 1), 'censored' (label 0 but the
+    follow-up to ``data_end`` is shorter than the horizon, or unknown because dischtime is NULL),
+    or 'not_readmitted'; follow_up_days is the calendar-day follow-up."""
+    follow = calendar_days(F.col("dischtime"), data_end)
+    status = (F.when(F.col("readmitted_30d") == 1, F.lit("readmitted"))
+              .when(F.col("dischtime").isNull() | (follow < horizon_days), F.lit("censored"))
+              .otherwise(F.lit("not_readmitted")))
+    return cohort_df.select("hadm_id", "subject_id", "dischtime", "readmitted_30d",
+                            follow.alias("follow_up_days"), status.alias("label_status"))

@@ -440,6 +440,14 @@ def readmission_label_censoring(spark: SparkSession, data_dir: str) -> DataFrame
     return stay_audits.readmission_label_censoring(fp.cohort_of(spark, data_dir), F.lit(end))
 
 
+def readmission_label_with_censoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cohort stay with its 30-day label status, marking stays whose follow-up is too short."""
+    t = open_tables(spark, data_dir)
+    # One value: the latest admit time, the end of what the data can show.
+    end = t.table("admissions", ["admittime"]).agg(F.max("admittime")).first()[0]
+    return stay_audits.readmission_label_with_censoring(fp.cohort_of(spark, data_dir), F.lit(end))
+
+
 def lab_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lab item, the approximate median and values over ten times it or negative."""
     t = open_tables(spark, data_dir)
@@ -467,6 +475,18 @@ FROM cand GROUP BY hadm_id, analyte
 """
 
 
+READMISSION_LABEL_WITH_CENSORING_SQL = f"""
+SELECT hadm_id, subject_id, dischtime, readmitted_30d,
+       date_diff('day', CAST(dischtime AS DATE), CAST((SELECT max(admittime) FROM admissions) AS DATE))
+         AS follow_up_days,
+       CASE WHEN readmitted_30d = 1 THEN 'readmitted'
+            WHEN dischtime IS NULL
+              OR date_diff('day', CAST(dischtime AS DATE), CAST((SELECT max(admittime) FROM admissions) AS DATE)) < 30
+            THEN 'censored' ELSE 'not_readmitted' END AS label_status
+FROM {COHORT} c
+"""
+
+
 STAY_OVERLAP_AUDIT_SQL = """
 WITH p AS (SELECT subject_id, admittime, dischtime,
                   lead(admittime) OVER (PARTITION BY subject_id ORDER BY admittime, hadm_id) AS nxt
