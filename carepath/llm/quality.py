@@ -120,7 +120,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """Fit on the labelled documents; only labels 0 and 1 count.
 
     The driver receives eight numbers for each of at most about ``max_rows`` labelled documents; with
-    more labels, a uniform sample by id of that size is used.
+    more labels, a uniform sample by id of that size is used. The sampled labels are small enough to go
+    to every task, so no text is shuffled.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
@@ -128,7 +129,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     if total > max_rows:
         share = F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1_000_000))
         known = known.where(share < int(1_000_000 * max_rows / total))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col("text").alias("_body")).join(known, "_id")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col("text").alias("_body")).join(F.broadcast(known), "_id")
     table = document_statistics(rows, ["_label"], "_body").toArrow()
     stats = np.array(table.column("stats").to_pylist(), dtype=float).reshape(-1, len(STATISTICS))
     return QuadraticDiscriminant.fit(stats, table.column("_label").to_numpy(), shrinkage)
