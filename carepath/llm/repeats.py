@@ -13,6 +13,7 @@ window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ LENGTH = 100
 GRAM = 40
 SIDE = (LENGTH - GRAM) // 2  # a window reaches over its anchor by this many bytes on one side at least
 PIECE = 1 << 18  # window starts handled in one numpy pass
-RUN_SEGMENTS = 200_000
+RUN_SEGMENTS = 100_000
 HOT_ANCHOR = 100_000  # anchors with more segments are told apart by what stands beside them
 _BASE = 0xD1342543DE82EF95
 _PLACE = (1 << 20) - 1
@@ -166,16 +167,25 @@ def _earlier(*order: np.ndarray) -> np.ndarray:
     return np.lexsort(order[::-1])
 
 
+def _window_hashes(segments: list[bytes], most: int = 4000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment number, offset and hash of every window."""
+    found = []
+    for begin in range(0, len(segments), most):
+        some = segments[begin:begin + most]
+        sizes = np.array([len(s) for s in some])
+        edges = np.cumsum(sizes)
+        counts = sizes - LENGTH + 1
+        owner = np.repeat(np.arange(len(some)), counts)
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashes = _rolling_hash(np.frombuffer(b"".join(some), np.uint8), LENGTH)
+        found.append((owner + begin, offset, hashes[(edges - sizes)[owner] + offset]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def repeated_windows(segments: list[bytes], doc: np.ndarray, mark: np.ndarray,
                      start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Segment and window offset of all windows that an earlier one among these segments equals."""
-    sizes = np.array([len(s) for s in segments])
-    data = np.frombuffer(b"".join(segments), np.uint8)
-    edges = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(segments)), sizes)
-    at = np.flatnonzero(np.arange(len(data)) + LENGTH <= edges[owner])
-    owner, offset = owner[at], at - (edges - sizes)[owner[at]]
-    hashes = _rolling_hash(data, LENGTH)[at]
+    owner, offset, hashes = _window_hashes(segments)
     order = _earlier(hashes, doc[owner], mark[owner], start[owner] + offset)
     new = np.r_[True, np.diff(hashes[order]) != 0]
     first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
@@ -185,9 +195,8 @@ def repeated_windows(segments: list[bytes], doc: np.ndarray, mark: np.ndarray,
     apart = (doc[owner[a]] != doc[owner[b]]) | (mark[owner[a]] != mark[owner[b]]) | (
         start[owner[a]] + offset[a] != start[owner[b]] + offset[b])
     a, b = a[apart], b[apart]
-    same = np.concatenate([(data[at[a[i:i + 65536], None] + np.arange(LENGTH)]
-                            == data[at[b[i:i + 65536], None] + np.arange(LENGTH)]).all(1)
-                           for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
+    same = np.fromiter((segments[i][p:p + LENGTH] == segments[j][q:q + LENGTH] for i, p, j, q in
+                        zip(*(x.tolist() for x in (owner[a], offset[a], owner[b], offset[b])))), bool, len(a))
     return owner[a[same]], offset[a[same]]
 
 
@@ -201,21 +210,41 @@ def _spans(doc: np.ndarray, mark: np.ndarray, start: np.ndarray, size: np.ndarra
                                       names=["doc", "mark", "start", "size"])
 
 
+def suffix_key(segment: bytes, at: int) -> bytes:
+    """What a segment is sorted by: its suffix from the anchor on, then the bytes before it and their number."""
+    return segment[at:] + segment[:at] + bytes((at,))
+
+
+def segment_of(key: bytes) -> bytes:
+    cut = len(key) - 1 - key[-1]
+    return key[cut:-1] + key[:cut]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Longs with bytes of one weight side by side, which compress well."""
+    return np.asarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def _row(part: int, strings: bytes, sizes, shared, doc, mark, start) -> dict:
-    packed = [zstandard.compress(strings, 1), *(np.asarray(x, np.int16).tobytes() for x in (sizes, shared)),
-              *(np.asarray(x, np.int64).tobytes() for x in (doc, mark, start))]
+    packed = [zstandard.compress(strings, 3), *(np.asarray(x, np.int16).tobytes() for x in (sizes, shared)),
+              *(_pack(x) for x in (doc, mark, start))]
     return {"part": part, **dict(zip(_FIELDS, packed))}
 
 
-def _encode_runs(keys: list[bytes], doc: np.ndarray, mark: np.ndarray, start: np.ndarray,
-                 parts: int) -> Iterator[dict]:
-    """Sorted, front-coded runs of the segments, one for each part of the order that they fall into.
+def _encode_runs(slots: list[int], keys: list[bytes], doc: np.ndarray, mark: np.ndarray,
+                 start: np.ndarray) -> Iterator[dict]:
+    """Sorted, front-coded runs of the segments, one for each part that they fall into.
 
-    A key is the anchor hash and the segment. Only the earliest of equal segments enters a run; the
-    others are certain repeats, which travel beside the runs as spans without strings.
+    Only the earliest of equal segments enters a run; the others are certain repeats, which travel
+    beside the runs as spans without strings.
     """
-    ranked = sorted(range(len(keys)), key=keys.__getitem__)
-    fresh = np.array([True, *(keys[a] != keys[b] for a, b in zip(ranked, ranked[1:]))][:len(ranked)])
+    both = list(zip(slots, keys))
+    ranked = sorted(range(len(keys)), key=both.__getitem__)
+    fresh = np.array([True, *(both[a] != both[b] for a, b in zip(ranked, ranked[1:]))][:len(ranked)])
     rank = np.empty(len(keys), np.int64)
     rank[ranked] = np.cumsum(fresh)
     order = _earlier(rank, doc, mark, start)
@@ -223,11 +252,10 @@ def _encode_runs(keys: list[bytes], doc: np.ndarray, mark: np.ndarray, start: np
     sizes = np.array([len(k) for k in keys])
     again = order[~first]
     if len(again):
-        yield _row(int(start[again[0]] % parts), b"", sizes[again] - 8, [], doc[again], mark[again], start[again])
+        yield _row(slots[again[0]], b"", sizes[again] - 1, [], doc[again], mark[again], start[again])
     order = order[first]
     strings = [keys[i] for i in order]
-    slots = np.array([int.from_bytes(s[:4]) * parts >> 32 for s in strings])
-    cuts = np.flatnonzero(np.r_[True, np.diff(slots) != 0, True])
+    cuts = np.flatnonzero(np.r_[True, np.diff(np.array(slots)[order]) != 0, True])
     for a, b in zip(cuts, cuts[1:]):
         run = strings[a:b]
         shared = [0]
@@ -236,7 +264,7 @@ def _encode_runs(keys: list[bytes], doc: np.ndarray, mark: np.ndarray, start: np
             gap = int.from_bytes(left[:size]) ^ int.from_bytes(right[:size])
             shared.append(size - (gap.bit_length() + 7) // 8)
         own = order[a:b]
-        yield _row(int(slots[a]), b"".join(s[n:] for s, n in zip(run, shared)), sizes[own], shared,
+        yield _row(slots[own[0]], b"".join(s[n:] for s, n in zip(run, shared)), sizes[own], shared,
                    doc[own], mark[own], start[own])
 
 
@@ -254,15 +282,15 @@ def _merge_part(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     """Spans of all segments and windows of one part that repeat an earlier one."""
     runs = [_decode_run(row) for row in rows]
     first = np.cumsum([0, *(len(strings) for strings, _ in runs)])
-    doc, mark, start = (np.concatenate([np.frombuffer(r[c], np.int64) for r in rows]) for c in _FIELDS[3:])
+    doc, mark, start = (np.concatenate([_unpack(r[c]) for r in rows]) for c in _FIELDS[3:])
     segments: list[bytes] = []
     ids, rank, groups = [], [], []
     last = b""
     for run, place, prefix in merge_runs(runs):
         string = runs[run][0][place]
         if not (prefix == len(string) == len(last)):
-            segments.append(string[8:])
-            groups.append(prefix < 8)
+            segments.append(segment_of(string))
+            groups.append(prefix < GRAM)
             last = string
         ids.append(first[run] + place)
         rank.append(len(segments) - 1)
@@ -278,7 +306,7 @@ def _merge_part(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     shared = np.flatnonzero(np.bincount(group)[group] > 1)
     cut = 0
     while cut < len(shared):
-        end = min(cut + 50_000, len(shared))
+        end = min(cut + 4000, len(shared))
         while end < len(shared) and group[shared[end]] == group[shared[end - 1]]:
             end += 1
         some, cut = shared[cut:end], end
@@ -314,7 +342,8 @@ def _keyed(docs: DataFrame, id_col: str) -> DataFrame:
 def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     """Spans ``start``, ``size`` of the texts ``doc``, ``mark`` that repeat earlier bytes; they may overlap.
 
-    ``docs`` has ``doc``, ``mark`` and ``text`` (binary) and is partitioned by the first two.
+    ``docs`` has ``doc``, ``mark`` and ``text`` (binary). The join that fetches the texts of the segments
+    keeps all columns, so that a caller who joins ``docs`` by the same keys uses the same exchange.
     """
     parts = shuffle_partitions(docs.sparkSession)
 
@@ -328,29 +357,31 @@ def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in _FIELDS)])
-        keys, places = [], []
+        slots, keys, places = [], [], []
 
         def flush() -> pa.RecordBatch:
             doc, mark, start = (np.array(x, np.int64) for x in zip(*places))
-            return pa.RecordBatch.from_pylist(list(_encode_runs(keys, doc, mark, start, parts)), schema)
+            return pa.RecordBatch.from_pylist(list(_encode_runs(slots, keys, doc, mark, start)), schema)
 
         for batch in text_chunks(batches):
-            for row in batch.to_pylist():
+            for row in batch.select(["doc", "mark", "text", "hits"]).to_pylist():
                 text, doc, mark = row["text"], row["doc"], row["mark"]
-                for hit in row["hits"]:
-                    start, size, at = hit["place"] >> 16, hit["place"] >> 8 & 255, hit["place"] & 255
+                for place in row["hits"]:
+                    hot, place = place < 0, place if place >= 0 else ~place
+                    start, size, at = place >> 16, place >> 8 & 255, place & 255
                     segment = text[start:start + size]
-                    anchor = (hit["gram"] & 0xFFFFFFFFFFFFFFFF).to_bytes(8)
-                    if hit["hot"]:
-                        left, right = segment[max(at - SIDE, 0):at + GRAM], segment[at:at + GRAM + SIDE]
-                        anchors = [_anchor(side) for side in (left, right) if len(side) == GRAM + SIDE]
-                    else:
-                        anchors = [anchor]
-                    keys.extend(a + segment for a in anchors)
-                    places.extend([(doc, mark, start)] * len(anchors))
+                    sides = [segment[at:at + GRAM]]
+                    if hot:
+                        sides = [side for side in (segment[max(at - SIDE, 0):at + GRAM], segment[at:at + GRAM + SIDE])
+                                 if len(side) == GRAM + SIDE]
+                    key = suffix_key(segment, at)
+                    for slot in {crc32(side) % parts for side in sides}:
+                        slots.append(slot)
+                        keys.append(key)
+                        places.append((doc, mark, start))
             if len(keys) >= RUN_SEGMENTS:
                 yield flush()
-                keys, places = [], []
+                slots, keys, places = [], [], []
         if keys:
             yield flush()
 
@@ -361,23 +392,20 @@ def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
                 if row["shared"]:
                     held.setdefault(row["part"], []).append(row)
                 else:
-                    doc, mark, start = (np.frombuffer(row[c], np.int64) for c in _FIELDS[3:])
+                    doc, mark, start = (_unpack(row[c]) for c in _FIELDS[3:])
                     yield _spans(doc, mark, start, np.frombuffer(row["sizes"], np.int16))
         for part in list(held):
             yield from _merge_part(held.pop(part))
 
-    segments = docs.mapInArrow(sample, "doc long, mark long, gram long, place long")
+    segments = docs.select("doc", "mark", "text").mapInArrow(sample, "doc long, mark long, gram long, place long")
     again = (segments.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
              .groupBy("doc", "mark")
-             .agg(F.collect_list(F.struct("gram", "place", (F.col("n") > hot_anchor).alias("hot"))).alias("hits")))
-    found = docs.join(again.hint("shuffle_hash"), ["doc", "mark"]).select("doc", "mark", "text", "hits")
+             .agg(F.collect_list(F.when(F.col("n") > hot_anchor, F.bitwise_not("place")).otherwise(F.col("place")))
+                  .alias("hits")))
+    found = docs.join(again.hint("shuffle_hash"), ["doc", "mark"])
     return found.mapInArrow(runs, _ROW).repartition(parts, "part").mapInArrow(merge, _SPAN)
 
 
-def _anchor(text: bytes) -> bytes:
-    return int(_rolling_hash(np.frombuffer(text, np.uint8), len(text))[0]).to_bytes(8)
-
-
 def merge_spans(starts: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
     """Start and end of the maximal runs that the spans cover."""
     order = np.argsort(starts, kind="stable")
@@ -406,8 +434,8 @@ def without_repeats(docs: DataFrame, carry: list[str], id_col: str = "doc_id", t
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*carry).alias("carried"), text.alias("text"))
-    rows = _keyed(rows, "id").drop("id").repartition(shuffle_partitions(docs.sparkSession), "doc", "mark")
-    spans = (repeated_spans(rows.select("doc", "mark", "text")).groupBy("doc", "mark")
+    rows = _keyed(rows, "id").drop("id")
+    spans = (repeated_spans(rows).groupBy("doc", "mark")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
     schema = docs.select(*carry).schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
 
