@@ -163,7 +163,7 @@ def near_fingerprint_links(nodes: DataFrame, distance: int = 3, hot: int = 1 <<
         turned = F.shiftleft("bits", half).bitwiseOR(F.shiftrightunsigned("bits", 64 - half))
         crowded = spread.join(many, "key", "left_semi").select(
             "node", "bits", F.explode(_block_keys(turned, 0, 64, pieces, F.col("key"))).alias("key"))
-        spread = spread.join(many, "key", "left_anti").union(crowded)
+        spread = spread.join(many, "key", "left_anti").unionByName(crowded)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)

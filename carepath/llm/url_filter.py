@@ -123,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], order: int = 4, id_col: s
     character. A null or empty URL has score 0. Repeated rows get equal results.
     """
     ruled = apply_rules(pages, rules, id_col, url_col)
-    texts = ruled.select(F.coalesce("url", F.lit("")).alias("url"), "verdict")
+    texts = ruled.where("url <> ''").select("url", "verdict")
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     grams = texts.select(F.explode(_windows(F.col("url"), order)).alias("gram"),
                          (~held_out & F.col("verdict").eqNullSafe("allow")).cast("long").alias("a"),
