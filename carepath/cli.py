@@ -41,11 +41,7 @@ def run_cohort(spark, args) -> int:
     options = {"horizon_days": args.horizon_days, "keep_unknown_location": not args.strict_location,
                "next_from": args.next_from}
     write_parquet(cohort_ops.build_cohort(*_cohort_inputs(t), **options), args.out)
-    s = cohort_ops.cohort_summary(read_parquet(spark, args.out)).first()
-    rate = "n/a" if s["readmission_rate"] is None else f"{s['readmission_rate']:.3f}"
-    print(f"Cohort size: {s['admissions']} admissions, {s['patients']} patients")
-    print(f"Readmitted-within-{args.horizon_days}-days rate: {rate}")
-    print(f"Saved cohort to {args.out}")
+    cohort_ops.cohort_summary(read_parquet(spark, args.out)).show(truncate=False)
     return 0
 
 
@@ -64,14 +60,7 @@ def run_features(spark, args) -> int:
         t.table("labevents", ["hadm_id", "itemid", "charttime", "valuenum"]),
         t.table("prescriptions", ["hadm_id", "drug"]), t.gem, t.comorbidity_map)
     write_parquet(table, args.out)
-    written = read_parquet(spark, args.out)
-    profile = feat.null_rate_profile(written).collect()
-    n_rows = profile[0]["n_rows"] if profile else 0
-    print(f"Feature table: {n_rows} rows, {len(written.columns)} columns")
-    print("Null rates (top 10):")
-    for r in profile:
-        print(f"  {r['column_name']:32} {r['null_rate']:.3f}")
-    print(f"Saved feature table to {args.out}")
+    feat.null_rate_profile(read_parquet(spark, args.out)).show(truncate=False)
     return 0
 
 

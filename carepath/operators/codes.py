@@ -55,9 +55,14 @@ def comorbidity_flags(translated: DataFrame, comorbidity_map: DataFrame,
     """One row per stay with a translated code: a true/false flag per comorbidity category.
 
     Codes are matched exactly to the map; a code may set several categories and codes without a
-    category leave every flag false. One grouped aggregation, combined map-side.
+    category leave every flag false. Without ``categories``, a map with a category that has no flag is an
+    error. One grouped aggregation, combined map-side.
     """
     cats = sorted(categories or COMORBIDITY_CATEGORIES)
+    if categories is None:
+        unknown = comorbidity_map.where(~F.col("category").isin(cats)).select("category").first()
+        if unknown:
+            raise ValueError(f"the comorbidity map has the category {unknown[0]!r}, for which there is no flag")
     codes = translated.where(F.col("icd10_code").isNotNull()).select("hadm_id", "icd10_code")
     cmap = comorbidity_map.select("icd10_code", "category").where(F.col("category").isin(cats)).distinct()
     joined = codes.join(cmap, "icd10_code", "left")

@@ -9,7 +9,6 @@ from carepath.operators.demographics import demographic_features as _demographic
 from carepath.operators.utilization import prior_utilization as _prior
 from carepath.session import scratch_path
 from carepath.sources import open_tables, read_parquet, write_parquet
-from carepath.plans.cohort import BUILD_COHORT_SQL
 
 
 def cohort_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +118,7 @@ def null_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, over views named like the tables.
-COHORT = f"({BUILD_COHORT_SQL})"
+COHORT = "cohort"  # a view of the cohort table that build_cohort writes
 
 CROSSWALK_BEST_MATCH_SQL = """
 SELECT icd9cm, icd10cm, approximate FROM (
@@ -196,46 +195,6 @@ SELECT hadm_id,
 FROM ranked WHERE rn = 1 GROUP BY hadm_id
 """
 
-MEDICATION_FEATURES_SQL = f"""
-SELECT p.hadm_id, count(DISTINCT p.drug) AS n_distinct_medications,
-       bool_or(lower(p.drug) LIKE '%insulin%' AND lower(p.drug) NOT LIKE '%hyperkalemia%') AS on_insulin,
-       bool_or(lower(p.drug) LIKE '%metformin%') AS on_metformin,
-       bool_or(lower(p.drug) LIKE '%glipizide%' OR lower(p.drug) LIKE '%glyburide%'
-               OR lower(p.drug) LIKE '%glimepiride%') AS on_sulfonylurea
-FROM prescriptions p WHERE p.hadm_id IN (SELECT hadm_id FROM {COHORT} c)
-GROUP BY p.hadm_id
-"""
-
-PRIOR_UTILIZATION_SQL = f"""
-SELECT c.hadm_id, count(a.hadm_id) AS prior_admission_count,
-       CAST(floor(date_diff('second', max(a.dischtime), c.admittime) / 86400) AS BIGINT)
-         AS days_since_last_discharge
-FROM {COHORT} c LEFT JOIN admissions a
-  ON a.subject_id = c.subject_id AND a.hadm_id <> c.hadm_id AND a.dischtime IS NOT NULL
- AND a.dischtime <= c.admittime
-GROUP BY c.hadm_id, c.admittime
-"""
-
 DEMOGRAPHIC_FEATURES_SQL = f"""
 SELECT c.hadm_id, p.gender, p.anchor_age FROM {COHORT} c JOIN patients p ON c.subject_id = p.subject_id
 """
-
-
-def build_features_sql() -> str:
-    """DuckDB statement of the whole feature table."""
-    from carepath.operators.features import feature_columns
-    cols = ", ".join(
-        "coalesce(u.prior_admission_count, 0) AS prior_admission_count" if c == "prior_admission_count"
-        else c for c in feature_columns())
-    return f"""
-SELECT {cols}
-FROM {COHORT} c
-LEFT JOIN ({COMORBIDITY_FLAGS_SQL}) f USING (hadm_id)
-LEFT JOIN ({LAST_LAB_VALUES_SQL}) l USING (hadm_id)
-LEFT JOIN ({MEDICATION_FEATURES_SQL}) m USING (hadm_id)
-LEFT JOIN ({PRIOR_UTILIZATION_SQL}) u USING (hadm_id)
-LEFT JOIN ({DEMOGRAPHIC_FEATURES_SQL}) d USING (hadm_id)
-"""
-
-
-BUILD_FEATURES_SQL = build_features_sql()

@@ -10,11 +10,10 @@ from carepath.operators import audits, codes, labs, medications, reports
 from carepath.operators import schema_checks, stay_audits
 from carepath.operators.utilization import prior_utilization
 from carepath.plans import features as fp
-from carepath.plans.cohort import BUILD_COHORT_SQL
 from carepath.session import scratch_path
 from carepath.sources import open_tables, read_raw
 
-COHORT = f"({BUILD_COHORT_SQL})"
+COHORT = fp.COHORT
 DX_COLUMNS = ["subject_id", "hadm_id", "seq_num", "icd_code", "icd_version"]
 
 
@@ -241,7 +240,7 @@ ORDER BY n_admissions DESC, drug LIMIT 20
 READMISSION_RATE_BY_PRIOR_ADMISSIONS_SQL = f"""
 SELECT CASE WHEN u.prior_admission_count >= 5 THEN '5+' ELSE CAST(u.prior_admission_count AS VARCHAR) END
          AS prior_band, {_RATE}
-FROM {COHORT} c JOIN ({fp.PRIOR_UTILIZATION_SQL}) u ON c.hadm_id = u.hadm_id
+FROM {COHORT} c JOIN prior_utilization u ON c.hadm_id = u.hadm_id
 GROUP BY 1
 """
 
@@ -352,7 +351,7 @@ FROM s GROUP BY coding
 
 MEDICATION_CLASS_PREVALENCE_SQL = f"""
 WITH r AS (SELECT c.hadm_id, c.readmitted_30d, m.on_insulin, m.on_metformin, m.on_sulfonylurea
-           FROM {COHORT} c LEFT JOIN ({fp.MEDICATION_FEATURES_SQL}) m ON c.hadm_id = m.hadm_id)
+           FROM {COHORT} c LEFT JOIN medication_features m ON c.hadm_id = m.hadm_id)
 SELECT 'insulin' AS drug_class, count(*) FILTER (WHERE on_insulin) AS n_admissions,
        (count(*) FILTER (WHERE on_insulin))::DOUBLE / count(*) AS share,
        avg(readmitted_30d) FILTER (WHERE on_insulin) AS readmission_rate FROM r
@@ -437,7 +436,7 @@ def readmission_label_censoring(spark: SparkSession, data_dir: str) -> DataFrame
     t = open_tables(spark, data_dir)
     # One value: the latest admit time, the end of what the data can show.
     end = t.table("admissions", ["admittime"]).agg(F.max("admittime")).first()[0]
-    return stay_audits.readmission_label_censoring(fp.cohort_of(spark, data_dir), F.lit(end))
+    return stay_audits.readmission_label_censoring(fp.cohort_of(spark, data_dir), F.lit(end and end.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def readmission_label_with_censoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +444,7 @@ def readmission_label_with_censoring(spark: SparkSession, data_dir: str) -> Data
     t = open_tables(spark, data_dir)
     # One value: the latest admit time, the end of what the data can show.
     end = t.table("admissions", ["admittime"]).agg(F.max("admittime")).first()[0]
-    return stay_audits.readmission_label_with_censoring(fp.cohort_of(spark, data_dir), F.lit(end))
+    return stay_audits.readmission_label_with_censoring(fp.cohort_of(spark, data_dir), F.lit(end and end.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def lab_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import os
+import tempfile
 
 import duckdb
+from pyspark.sql import SparkSession
+
+from carepath.plans import cohort, features
 
 TABLES = ["patients", "admissions", "diagnoses_icd", "labevents", "prescriptions", "gem",
           "comorbidity_map", "d_labitems", "d_icd_diagnoses"]
@@ -27,9 +32,23 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    if os.path.exists(os.path.join(folder, "admissions.parquet")):
+        for t, path in written_cohort(folder).items():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     return con
 
 
+@functools.cache
+def written_cohort(folder: str) -> dict[str, str]:
+    """The cohort and the blocks that other statements start from, whose own rows test_golden checks."""
+    spark, out = SparkSession.getActiveSession(), tempfile.mkdtemp(prefix="cohort-")
+    jobs = {"cohort": cohort.build_cohort, "prior_utilization": features.prior_utilization,
+            "medication_features": features.medication_features}
+    for name, job in jobs.items():
+        job(spark, folder).write.parquet(f"{out}/{name}")
+    return {name: f"{out}/{name}" for name in jobs}
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

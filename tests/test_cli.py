@@ -15,14 +15,14 @@ def test_cohort_and_features_commands(spark, capsys):
     cohort_path = os.path.join(out, "interim", "cohort.parquet")
     assert cli.main(["cohort", "--data-dir", folder, "--out", cohort_path]) == 0
     printed = capsys.readouterr().out
-    assert "Cohort size:" in printed and "Readmitted-within-30-days rate:" in printed
+    assert "admissions" in printed and "readmission_rate" in printed
     assert spark.read.parquet(cohort_path).count() > 0
     feat_path = os.path.join(out, "interim", "features.parquet")
     assert cli.main(["features", "--data-dir", folder, "--cohort", cohort_path,
                      "--gem", os.path.join(folder, "gem.parquet"), "--out", feat_path]) == 0
     captured = capsys.readouterr()
-    assert "Feature table:" in captured.out and "39 columns" in captured.out
-    assert "Null rates (top 10):" in captured.out
+    assert "null_rate" in captured.out and "column_name" in captured.out
+    assert len(spark.read.parquet(feat_path).columns) == 39
     assert spark.read.parquet(feat_path).count() == spark.read.parquet(cohort_path).count()
 
 

@@ -19,9 +19,6 @@ def _pairs():
                 name = attr[:-4].lower()
                 if hasattr(module, name) and name not in SKIP:
                     out.append((name, getattr(module, name), getattr(module, attr)))
-    out.append(("diagnosis_code_match", cohort.diagnosis_code_match, cohort.DIABETIC_PAIRS_SQL))
-    out.append(("cohort_admissions", cohort.cohort_admissions, cohort.COHORT_ADMISSIONS_SQL))
-    out.append(("eligible_admissions", cohort.eligible_admissions, cohort.ELIGIBLE_ADMISSIONS_SQL))
     return out
 
 
@@ -40,4 +37,4 @@ def test_matches_duckdb(spark, folder, name, job, sql):
 
 def test_every_pair_found():
     names = {p[0] for p in PAIRS}
-    assert {"build_cohort", "build_features", "readmission_chains", "prior_utilization"} <= names
+    assert {"comorbidity_flags", "last_lab_values", "readmission_chains"} <= names

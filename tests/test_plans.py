@@ -14,7 +14,8 @@ from tests.helpers import data_dir
 
 JOBS = [getattr(m, n) for m in (cohort, features, reports) for n in dir(m)
         if n.upper() + "_SQL" in dir(m) and callable(getattr(m, n)) and n not in ("load_hosp_tables",)]
-JOBS += [reports.lab_value_quantiles, reports.lab_patient_reach, reports.worst_lab_values]
+JOBS += [cohort.build_cohort, cohort.cohort_all_cause_next, features.build_features, features.prior_utilization,
+         features.medication_features, reports.lab_value_quantiles, reports.lab_patient_reach, reports.worst_lab_values]
 
 
 def plan_text(df) -> str:

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from carepath.plans import cohort, features, reports
+from carepath.plans import reports
 from tests.helpers import assert_same_rows, data_dir, duck
 
 TABLES = ["patients", "admissions", "diagnoses_icd", "labevents", "prescriptions", "gem",
@@ -48,13 +48,8 @@ def test_one_patient_holds_a_third(spark, skewed):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (cohort.build_cohort, cohort.BUILD_COHORT_SQL),
-    (cohort.cohort_all_cause_next, cohort.COHORT_ALL_CAUSE_NEXT_SQL),
-    (features.prior_utilization, features.PRIOR_UTILIZATION_SQL),
     (reports.readmission_chains, reports.READMISSION_CHAINS_SQL),
-    (features.build_features, features.BUILD_FEATURES_SQL),
     (reports.stay_overlap_audit, reports.STAY_OVERLAP_AUDIT_SQL),
-], ids=["build_cohort", "cohort_all_cause_next", "prior_utilization", "readmission_chains",
-        "build_features", "stay_overlap_audit"])
+], ids=["readmission_chains", "stay_overlap_audit"])
 def test_exact_under_skew(spark, skewed, job, sql):
     assert_same_rows(job(spark, skewed), duck(skewed), sql)
