@@ -32,11 +32,12 @@ def apply_platt(model: LogisticRegressionModel, scored: DataFrame) -> DataFrame:
 
 
 def fit_isotonic(calibration_rows: DataFrame, label: str = "readmitted_30d") -> IsotonicRegressionModel:
-    """Non-decreasing map of raw probability to label minimising squared error."""
-    rows = calibration_rows.select(F.col("probability").alias("raw"),
-                                   F.col(label).cast("double").alias("label"))
-    return IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated",
-                              isotonic=True).fit(rows)
+    """Non-decreasing map of raw probability to label minimising squared error. Equal scores are one
+    weighted point, which gives the same fit from fewer points."""
+    points = calibration_rows.groupBy(F.col("probability").alias("raw")).agg(
+        F.avg(F.col(label).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("stays"))
+    return IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="stays",
+                              predictionCol="calibrated", isotonic=True).fit(points)
 
 
 def apply_isotonic(model: IsotonicRegressionModel, scored: DataFrame) -> DataFrame:

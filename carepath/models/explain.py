@@ -1,28 +1,18 @@
-"""Attributions of model outputs to features.
+"""Attributions of the linear model's output to features.
 
-Linear model: contribution = coefficient * (encoded value - training mean), which adds up exactly
-to the log-odds minus the log-odds at the training means.
-
-Tree models: Shapley values estimated by permutation sampling (Strumbelj and Kononenko, 2014).
-For each stay and sample, source columns are switched from a background training row to the
-stay's own values one at a time in a random order; the change in predicted probability at each
-switch is that column's contribution. Per sample the contributions add up exactly to
-f(stay) - f(background). All steps are rows of one DataFrame scored by the model's own
-``transform``, so the work is spread like any other scoring job.
+Contribution = coefficient * (encoded value - training mean), which adds up exactly to the log-odds
+minus the log-odds at the training means. Tree models are explained in ``tree_shapley``.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.models.encoding import source_of
-from carepath.models.training import prior_corrected
-
 
 def training_means(encoded_train: DataFrame) -> list[float]:
     """Mean of each encoded slot over training rows (one short vector)."""
@@ -55,52 +45,3 @@ def feature_importance(attributions: DataFrame, value: str = "contribution") ->
     # One row per feature: a small, bounded single-task ranking.
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
-
-
-def background_rows(encoded_train: DataFrame, n: int, seed: int) -> DataFrame:
-    """``n`` training rows picked by a seeded hash of hadm_id, numbered 0..n-1."""
-    picked = (encoded_train.select("hadm_id", vector_to_array("features").alias("z"))
-              .withColumn("_h", F.xxhash64(F.lit(seed), F.col("hadm_id")))
-              .orderBy("_h", "hadm_id").limit(n))
-    w = Window.orderBy("_h", "hadm_id")
-    return picked.select((F.row_number().over(w) - 1).alias("m"), "z")
-
-
-def sampled_shapley(classifier, encoded_test: DataFrame, encoded_train: DataFrame, names: list[str],
-                    model_name: str, n_samples: int = 8, seed: int = 7, odds: float = 1.0) -> DataFrame:
-    """Per test stay and source column: estimated Shapley value of the predicted probability."""
-    sources = []
-    for n in names:
-        s = source_of(n)
-        if s not in sources:
-            sources.append(s)
-    group_of = [sources.index(source_of(n)) for n in names]
-    n_groups = len(sources)
-    background = background_rows(encoded_train, n_samples, seed)
-    x = encoded_test.select("hadm_id", vector_to_array("features").alias("x"))
-    pairs = x.select("hadm_id", "x", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("m"))
-    pairs = pairs.join(F.broadcast(background), "m")
-    order = F.array_sort(F.transform(
-        F.sequence(F.lit(0), F.lit(n_groups - 1)),
-        lambda g: F.struct(F.xxhash64(F.lit(seed), F.col("hadm_id"), F.col("m"), g).alias("h"), g.alias("g"))))
-    pairs = pairs.withColumn("perm", F.transform(order, lambda s: s["g"]))
-    pairs = pairs.withColumn("rank_of", F.map_from_arrays(F.col("perm"), F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    groups_lit = F.array(*[F.lit(g) for g in group_of])
-    steps = pairs.select("hadm_id", "m", "x", "z", "perm", "rank_of",
-                         F.explode(F.sequence(F.lit(0), F.lit(n_groups))).alias("k"))
-    hybrid = F.transform(
-        F.sequence(F.lit(0), F.lit(len(names) - 1)),
-        lambda i: F.when(F.element_at(F.col("rank_of"), groups_lit[i]) < F.col("k"), F.col("x")[i])
-        .otherwise(F.col("z")[i]))
-    steps = steps.select("hadm_id", "m", "k", "perm", array_to_vector(hybrid).alias("features"))
-    scored = classifier.transform(steps).select(
-        "hadm_id", "m", "k", "perm",
-        prior_corrected(vector_to_array("probability")[1], odds).alias("p"))
-    w = Window.partitionBy("hadm_id", "m").orderBy("k")
-    deltas = (scored.withColumn("delta", F.col("p") - F.lag("p").over(w))
-              .where(F.col("k") > 0)
-              .withColumn("g", F.col("perm")[F.col("k") - 1]))
-    names_lit = F.array(*[F.lit(s) for s in sources])
-    return (deltas.groupBy("hadm_id", "g").agg((F.sum("delta") / F.lit(n_samples)).alias("attribution"))
-            .select("hadm_id", F.lit(model_name).alias("model"), names_lit[F.col("g")].alias("feature"),
-                    "attribution"))

@@ -85,3 +85,31 @@ def calibration_metrics(scored: DataFrame, group_cols: list[str], score: str = "
         (F.sum(F.col("n") * F.abs(F.col("mean_predicted") - F.col("observed_rate")))
          / F.sum("n")).alias("ece"))
     return _null_safe_join(base, ece, group_cols)
+
+
+def group_calibration(scored: DataFrame, group_cols: list[str], score: str = "probability",
+                      label: str = "readmitted_30d") -> DataFrame:
+    """n, mean prediction, observed rate and expected calibration error per group, all from the
+    group's own reliability bins."""
+    n, bins = F.sum("n"), reliability_bins(scored, group_cols, score, label)
+    gap = F.abs(F.col("mean_predicted") - F.col("observed_rate"))
+    return bins.groupBy(*group_cols).agg(
+        n.alias("n"), (F.sum(F.col("n") * F.col("mean_predicted")) / n).alias("mean_predicted"),
+        (F.sum(F.round(F.col("n") * F.col("observed_rate"))) / n).alias("observed_rate"),
+        (F.sum(F.col("n") * gap) / n).alias("ece"))
+
+
+def reach_by_capacity(scored: DataFrame, percents=range(10, 101, 10), score: str = "probability",
+                      label: str = "readmitted_30d") -> DataFrame:
+    """Per model and share of stays followed up, riskiest first (ties by hadm_id): stays flagged, the
+    lowest probability among them, readmissions reached, precision and recall."""
+    ranked = running_totals(
+        scored.withColumn("_order", -F.col(score)), "model", [F.col("_order"), F.col("hadm_id")], "_order",
+        sums={"_rank": F.lit(1), "n_reached": F.col(label)}, bucket=F.floor(F.col("_order") * 4096).cast("long"))
+    sizes = scored.groupBy("model").agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_positive"))
+    cuts = sizes.select("model", "_positive", "_n", F.explode(F.array(*[F.lit(p) for p in percents])).alias("top_percent"))
+    cuts = cuts.withColumn("_rank", F.ceil(F.col("_n") * F.col("top_percent") / 100).cast("bigint"))
+    return cuts.join(ranked, ["model", "_rank"]).select(
+        "model", "top_percent", F.col("_rank").alias("n_flagged"), F.col(score).alias("threshold"),
+        F.col("n_reached").cast("bigint").alias("n_reached"), (F.col("n_reached") / F.col("_rank")).alias("precision"),
+        F.try_divide(F.col("n_reached"), F.col("_positive")).cast("double").alias("recall"))

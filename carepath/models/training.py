@@ -20,6 +20,8 @@ DEFAULT_SETTING = {"logistic_regression": 1.0, "random_forest": 8, "gradient_boo
 SETTING_GRID = {"logistic_regression": [0.1, 1.0, 3.0], "random_forest": [4, 8],
                 "gradient_boosting": [2, 4]}
 
+ROWS_PER_PARTITION = 20_000
+
 
 def estimator(name: str, setting=None, seed: int = DEFAULT_SEED):
     """Unfitted classifier reading ``features``, ``label`` and the class weight ``weight``."""
@@ -67,8 +69,20 @@ def score(model, encoded: DataFrame, name: str, odds: float = 1.0) -> DataFrame:
         *[c for c in ("subject_id", "split", "readmitted_30d") if c in encoded.columns])
 
 
+def in_fixed_layout(encoded_train: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """The training rows partitioned and sorted by ``hadm_id`` alone.
+
+    Row sampling is seeded per partition, so the same rows must always meet the same seeds, however
+    the input files are laid out.
+    """
+    parts = 1 + encoded_train.count() // rows_per_partition
+    return (encoded_train.select("hadm_id", "features", "label", "weight")
+            .repartition(parts, "hadm_id").sortWithinPartitions("hadm_id"))
+
+
 def fit(name: str, encoded_train: DataFrame, setting=None, seed: int = DEFAULT_SEED):
-    return estimator(name, setting, seed).fit(encoded_train)
+    """The named model fitted on encoded rows; the same rows and seed give the same model."""
+    return estimator(name, setting, seed).fit(in_fixed_layout(encoded_train))
 
 
 def fit_many(specs: list[tuple], parallelism: int = 4) -> list:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.concepts import age_band
-from carepath.models import calibration, encoding, explain, metrics, splits, training
+from carepath.models import calibration, encoding, explain, metrics, splits, training, tree_shapley
 from carepath.plans import features as fp
 from carepath.session import scratch_path
-from carepath.sources import read_parquet, write_parquet
+from carepath.sources import open_tables, read_parquet, write_parquet
 
 DEFAULT_CALIBRATED_MODEL = "gradient_boosting"
 
@@ -79,18 +79,27 @@ def feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
                             vector_to_array("features").alias("features"))
 
 
-def _fit_and_save(spark, p: Prepared, name: str, model_dir: str | None):
-    clf = training.fit(name, p.part("train"))
-    path = f"{model_dir or scratch_path(spark, 'models')}/{name}"
-    training.full_model(p.encoder, clf).write().overwrite().save(path)
-    return clf, path
+def save_model(spark: SparkSession, p: Prepared, name: str, folder: str) -> None:
+    """Fit the named model on the training stays and save it under ``folder`` with its encoding and
+    the prior odds that its probabilities are corrected by."""
+    training.full_model(p.encoder, training.fit(name, p.part("train"))).write().save(f"{folder}/model")
+    spark.createDataFrame([(float(p.odds),)], "prior_odds double").write.json(f"{folder}/prior")
+
+
+def load_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, float]:
+    """A saved model and its prior odds; with both, ``training.score`` gives the reported probabilities."""
+    return (PipelineModel.load(f"{folder}/model"),
+            spark.read.schema("prior_odds double").json(f"{folder}/prior").first()["prior_odds"])
 
 
 def _train_job(name: str):
     def job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
         p = prepare(spark, data_dir)
-        clf, _ = _fit_and_save(spark, p, name, model_dir)
-        return training.score(clf, p.part("test"), name, p.odds).select("hadm_id", "model", "probability")
+        folder = f"{model_dir or scratch_path(spark, 'models')}/{name}"
+        save_model(spark, p, name, folder)
+        model, odds = load_model(spark, folder)
+        test = p.rows.where(F.col("split") == "test")
+        return training.score(model, test, name, odds).select("hadm_id", "model", "probability")
     job.__name__ = f"train_{name}"
     job.__doc__ = f"Class-weighted {name.replace('_', ' ')} fitted on training stays, scored on test stays."
     return job
@@ -148,9 +157,8 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, model: str = DEFAUL
     return out.select("hadm_id", F.col("probability").alias("raw"), "calibrated")
 
 
-def calibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brier, log loss and calibration error of raw, Platt and isotonic probabilities."""
-    p = prepare(spark, data_dir)
+def _calibrated_scores(p: Prepared) -> DataFrame:
+    """Test probabilities of each model, raw and after each calibration method."""
     parts = []
     for name, clf in _fitted(p).items():
         calib = training.score(clf, p.part("calibration"), name, p.odds)
@@ -165,10 +173,37 @@ def calibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     allm = parts[0]
     for part in parts[1:]:
         allm = allm.unionByName(part)
-    return metrics.calibration_metrics(allm, ["model", "method"]).select(
+    return allm
+
+
+def calibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier, log loss and calibration error of raw, Platt and isotonic probabilities."""
+    scores = _calibrated_scores(prepare(spark, data_dir))
+    return metrics.calibration_metrics(scores, ["model", "method"]).select(
         "model", "method", "n", "brier", "log_loss", "ece")
 
 
+def subgroup_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether predicted risks hold within each race, gender and age band, per calibration method."""
+    p = prepare(spark, data_dir)
+    return metrics.group_calibration(_by_subgroup(p, _calibrated_scores(p)),
+                                     ["model", "method", "dimension", "value"])
+
+
+def model_performance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC and Brier score of each model by the patient's anchor year group."""
+    p = prepare(spark, data_dir)
+    periods = open_tables(spark, data_dir).table("patients", ["subject_id", "anchor_year_group"])
+    scores = _test_scores(p).join(periods, "subject_id", "left")
+    return metrics.summary_metrics(scores, ["model", "anchor_year_group"]).select(
+        "model", "anchor_year_group", "n", "positive_rate", "auc", "brier")
+
+
+def intervention_capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmissions a care team reaches by following up the riskiest tenth, fifth and so on."""
+    return metrics.reach_by_capacity(_test_scores(prepare(spark, data_dir)))
+
+
 def _linear(spark, data_dir):
     p = prepare(spark, data_dir)
     lr = training.fit("logistic_regression", p.part("train"))
@@ -187,34 +222,36 @@ def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.feature_importance(_linear(spark, data_dir)[0])
 
 
-def tree_shap_attributions(spark: SparkSession, data_dir: str, n_samples: int = 8) -> DataFrame:
-    """Sampled Shapley attributions of the forest and boosting probabilities per test stay."""
+def tree_shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley attributions of the forest's and the boosting model's output per test stay."""
     p = prepare(spark, data_dir)
     names = encoding.feature_names(p.encoded)
     out = None
     for name, clf in _fitted(p, ["random_forest", "gradient_boosting"]).items():
-        part = explain.sampled_shapley(clf, p.part("test"), p.part("train"), names, name, n_samples,
-                                       odds=p.odds)
+        part = tree_shapley.tree_attributions(spark, clf, p.part("test"), names, name)
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def subgroup_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discrimination and calibration of each model by race, gender and age band."""
-    p = prepare(spark, data_dir)
-    scores = _test_scores(p)
+def _by_subgroup(p: Prepared, scores: DataFrame) -> DataFrame:
+    """One row per score and dimension (race, gender, age band and all) with the stay's value."""
     attrs = p.rows.select("hadm_id", "race", "gender", F.col("anchor_age"))
     # The encoding replaced NULL categories with a marker; report them as NULL again.
     def back(c):
         return F.when(F.col(c) == "(missing)", None).otherwise(F.col(c))
-    rows = scores.join(attrs, "hadm_id").select(
-        "model", "probability", "readmitted_30d",
-        F.explode(F.array(
+    kept = [c for c in ("model", "method", "probability", "readmitted_30d") if c in scores.columns]
+    return scores.join(attrs, "hadm_id").select(
+        *kept, F.explode(F.array(
             F.struct(F.lit("race").alias("dimension"), back("race").alias("value")),
             F.struct(F.lit("gender").alias("dimension"), back("gender").alias("value")),
             F.struct(F.lit("age_band").alias("dimension"), age_band("anchor_age").alias("value")),
-            F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")))).alias("d"))
-    rows = rows.select("model", "probability", "readmitted_30d", "d.*")
+            F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")))).alias("d")).select(*kept, "d.*")
+
+
+def subgroup_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrimination and calibration of each model by race, gender and age band."""
+    p = prepare(spark, data_dir)
+    rows = _by_subgroup(p, _test_scores(p))
     m = metrics.summary_metrics(rows, ["model", "dimension", "value"])
     return m.select("model", "dimension", "value", "n", "positive_rate", "mean_predicted", "brier", "auc",
                     (F.col("n") < 50).alias("small"))
@@ -224,20 +261,22 @@ def cross_validated_model_selection(spark: SparkSession, data_dir: str, parallel
     """Five patient-level folds of the training stays; per model and setting, mean and standard
     deviation of the out-of-fold ROC AUC; the best mean is chosen per model."""
     p = prepare(spark, data_dir)
-    train = splits.cv_folds(p.part("train"))
-    train = materialize(spark, train.select("hadm_id", "subject_id", "features", "label", "weight",
-                                            "readmitted_30d", "fold"), "cv-input")
+    rows = splits.cv_folds(p.rows.where(F.col("split") == "train")).withColumn(
+        "label", F.col("readmitted_30d").cast("double"))
+    # Encoding, like everything fitted, sees only the four folds a model is trained on.
+    encoded = {k: encoding.fit_encoder(rows.where(F.col("fold") != k)).transform(rows)
+               for k in range(splits.N_FOLDS)}
     specs = [(name, setting, fold) for name in training.MODELS
              for setting in training.SETTING_GRID[name] for fold in range(splits.N_FOLDS)]
     def fold_rows(k: int) -> DataFrame:
         # Class weights of the four folds being fitted, not of the whole training split.
-        rows = train.where(F.col("fold") != k).drop("weight")
+        rows = encoded[k].where(F.col("fold") != k)
         return splits.with_weights(rows, splits.class_weights(rows))
 
     fits = training.fit_many([(n, fold_rows(k), s) for n, s, k in specs], parallelism)
     preds = None
     for (name, setting, fold), clf in zip(specs, fits):
-        s = training.score(clf, train.where(F.col("fold") == fold), name, p.odds).select(
+        s = training.score(clf, encoded[fold].where(F.col("fold") == fold), name, p.odds).select(
             "model", F.lit(str(setting)).alias("setting"), F.lit(fold).alias("fold"),
             "probability", "readmitted_30d")
         preds = s if preds is None else preds.unionByName(s)
@@ -296,3 +335,31 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str, model_dir: str | None
     train_risk_model(spark, p, model_dir)
     features = p.rows.drop("split")
     return score_risk(spark, features, model_dir, out_path or scratch_path(spark, "risk"))
+
+
+def care_team_worklist(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every cohort discharge with its risk from the saved model and the up to three features that
+    raise it most, written with the highest risk first."""
+    p = prepare(spark, data_dir)
+    model_dir, out_path = scratch_path(spark, "risk-model"), out_path or scratch_path(spark, "worklist")
+    chosen = train_risk_model(spark, p, model_dir)
+    risk = score_risk(spark, p.rows.drop("split"), model_dir)
+
+    model = PipelineModel.load(f"{model_dir}/{chosen}")
+    encoded = PipelineModel(model.stages[:-1]).transform(p.rows)
+    names = encoding.feature_names(encoded)
+    if chosen == "logistic_regression":
+        slots, _ = explain.linear_attributions(model.stages[-1], encoded, explain.training_means(p.part("train")), names)
+        source = F.regexp_replace("feature", "__(imp|missing|vec).*$", "")
+        parts = slots.groupBy("hadm_id", source.alias("feature")).agg(F.sum("contribution").alias("attribution"))
+    else:
+        parts = tree_shapley.tree_attributions(spark, model.stages[-1], encoded, names, chosen)
+    # One entry per feature column at most, so each stay's list is short.
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("attribution")).alias("order"), "feature")))
+    reasons = parts.where(F.col("attribution") > 0).groupBy("hadm_id").agg(
+        F.slice(ranked, 1, 3)["feature"].alias("reasons"))
+    worklist = risk.join(reasons, "hadm_id", "left").withColumn(
+        "reasons", F.coalesce("reasons", F.array().cast("array<string>")))
+    write_parquet(worklist.select("hadm_id", "subject_id", "dischtime", "model", "risk", "reasons")
+                  .orderBy(F.desc("risk"), "hadm_id"), out_path)
+    return read_parquet(spark, out_path)

@@ -105,23 +105,6 @@ def test_linear_attributions_add_up(prepared):
     assert all(r["importance"] >= 0 for r in imp)
 
 
-def test_sampled_shapley_adds_up_to_prediction_gap(prepared):
-    clf = training.fit("random_forest", prepared.part("train"))
-    names = encoding.feature_names(prepared.encoded)
-    test = prepared.part("test").limit(5)
-    attr = explain.sampled_shapley(clf, test, prepared.part("train"), names, "random_forest", 4, odds=prepared.odds)
-    total = {r["hadm_id"]: r["s"] for r in attr.groupBy("hadm_id").agg(F.sum("attribution").alias("s")).collect()}
-    pred = {r["hadm_id"]: r["probability"] for r in
-            training.score(clf, test, "random_forest", prepared.odds).collect()}
-    bg = explain.background_rows(prepared.part("train"), 4, 7)
-    from pyspark.ml.functions import array_to_vector
-    bg_pred = training.score(clf, bg.select(F.col("m").cast("long").alias("hadm_id"),
-                                            array_to_vector("z").alias("features")), "rf", prepared.odds)
-    mean_bg = sum(r["probability"] for r in bg_pred.collect()) / 4
-    for h, p in pred.items():
-        assert total[h] == pytest.approx(p - mean_bg, abs=1e-9)
-
-
 def test_reliability_bins_cover_all(prepared, spark):
     scores = spark.createDataFrame([("m", x / 100, x % 2) for x in range(101)],
                                    "model string, probability double, readmitted_30d int")
