@@ -137,12 +137,31 @@ def lab_value_quantiles(labevents: DataFrame, analytes: dict[str, list[int]],
     return q.select("analyte", "n_values", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def lab_patient_reach(labevents: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per item: exact row count and an estimate of distinct patients (HyperLogLog++ sketches,
-    merged map-side; ``rsd`` 0.005 keeps the estimate well inside 2% of the exact count)."""
-    return labevents.groupBy("itemid").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.greatest(F.lit(1), F.approx_count_distinct("subject_id", rsd)).cast("bigint").alias("approx_patients"))
+def lab_patient_reach(labevents: DataFrame) -> DataFrame:
+    """Per item: rows and distinct patients. Rows are counted per item and patient first, so a very
+    frequent patient or item is combined before the exchange and no sketch is needed."""
+    pairs = labevents.groupBy("itemid", "subject_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("itemid").agg(
+        F.sum("n").alias("n_rows"),
+        F.greatest(F.lit(1), F.count("subject_id")).cast("bigint").alias("approx_patients"))
+
+
+def lab_unit_audit(labevents: DataFrame, lab_feed: DataFrame) -> DataFrame:
+    """Per item of both result tables, each result once: the stored units, the most common one (ties
+    to the first in binary order) and how many results use another or none."""
+    own = labevents.select("labevent_id", "itemid", "valueuom").dropDuplicates(["labevent_id"])
+    sent = lab_feed.select("result_id", "itemid", "valueuom").dropDuplicates(["result_id"])
+    per_unit = (own.select("itemid", "valueuom").unionByName(sent.select("itemid", "valueuom"))
+                .groupBy("itemid", "valueuom").agg(F.count(F.lit(1)).alias("n")))
+    has_unit = F.col("valueuom").isNotNull()
+    items = per_unit.groupBy("itemid").agg(
+        F.sum("n").alias("n_results"),
+        F.sum(F.when(has_unit, 0).otherwise(F.col("n"))).alias("n_without_unit"),
+        F.array_sort(F.collect_list("valueuom")).alias("units"),
+        F.min(F.when(has_unit, F.struct((-F.col("n")).alias("order"), "valueuom"))).alias("_main"))
+    others = F.col("n_results") - F.col("n_without_unit") + F.coalesce(F.col("_main.order"), F.lit(0))
+    return items.select("itemid", "n_results", "n_without_unit", "units",
+                        F.col("_main.valueuom").alias("main_unit"), others.alias("n_other_unit"))
 
 
 def lab_item_usage(labevents: DataFrame, labitems: DataFrame) -> DataFrame:

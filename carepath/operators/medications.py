@@ -21,6 +21,29 @@ def medication_features(prescriptions: DataFrame, cohort_df: DataFrame,
     return rx.groupBy("hadm_id").agg(*aggs)
 
 
+def medication_dose_changes(prescriptions: DataFrame, cohort_df: DataFrame,
+                            classes: dict | None = None) -> DataFrame:
+    """Per cohort stay, drug class and dose unit: the highest dose at the earliest and at the latest
+    start time, and whether it went up, down or stayed steady. Only doses written as one plain number
+    count; ranges and other text are left out, and units are never converted."""
+    classes = classes or DRUG_CLASSES
+    dose = F.trim("dose_val_rx")
+    matched = F.array(*[F.when(drug_class_match("drug", spec["include"], spec["exclude"]), F.lit(name))
+                        for name, spec in classes.items()])
+    orders = (prescriptions.where(F.col("starttime").isNotNull() & F.col("dose_unit_rx").isNotNull()
+                                  & dose.rlike(r"^[0-9]+(\.[0-9]+)?\z"))
+              .join(cohort_df.select("hadm_id"), "hadm_id", "left_semi")
+              .select("hadm_id", "starttime", F.col("dose_unit_rx").alias("dose_unit"),
+                      dose.try_cast("double").alias("dose"), F.explode(matched).alias("drug_class"))
+              .where(F.col("drug_class").isNotNull()))
+    ends = orders.groupBy("hadm_id", "drug_class", "dose_unit").agg(
+        F.min(F.struct("starttime", (-F.col("dose")).alias("dose"))).alias("_first"),
+        F.max(F.struct("starttime", "dose")).alias("_last"))
+    first, last = -F.col("_first.dose"), F.col("_last.dose")
+    return ends.select("hadm_id", "drug_class", "dose_unit", first.alias("first_dose"), last.alias("last_dose"),
+                       F.when(last > first, "up").when(last < first, "down").otherwise("steady").alias("change"))
+
+
 def top_drugs(prescriptions: DataFrame, cohort_df: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` drug strings prescribed in the most cohort stays, ties by drug (binary order)."""
     rx = (prescriptions.where(F.col("drug").isNotNull()).select("hadm_id", "drug")

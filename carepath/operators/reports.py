@@ -49,6 +49,19 @@ def readmission_rate_by_subgroup(cohort_df: DataFrame, patients: DataFrame) -> D
     return _with_rate(exploded.groupBy("dimension", "value").agg(*_rate_columns()))
 
 
+def readmission_rate_by_horizon(cohort_df: DataFrame, horizons=(7, 30, 90)) -> DataFrame:
+    """Cohort size and readmission rate at each horizon, overall ('all', NULL) and per admission type."""
+    rows = cohort_df.select("days_to_next_admission", _stack(
+        [("admission_type", F.col("admission_type")), ("all", F.lit(None))]).alias("d"))
+    counts = rows.groupBy("d.dimension", "d.value").agg(
+        F.count(F.lit(1)).alias("n_admissions"),
+        F.array(*[F.struct(F.lit(h).alias("horizon_days"),
+                           F.count_if(F.col("days_to_next_admission") <= h).alias("n_readmitted"))
+                  for h in horizons]).alias("h"))
+    out = counts.select("dimension", "value", "n_admissions", F.explode("h").alias("h"))
+    return _with_rate(out.select("dimension", "value", "h.horizon_days", "n_admissions", "h.n_readmitted"))
+
+
 def readmission_rate_by(cohort_df: DataFrame, key: str, key_col: Column) -> DataFrame:
     return _with_rate(cohort_df.withColumn(key, key_col).groupBy(key).agg(*_rate_columns()))
 
@@ -200,16 +213,47 @@ def lab_coverage_report(cohort_df: DataFrame, last_labs: DataFrame,
                           F.try_divide(F.col("s.n").cast("double"), F.col("n_cohort")).alias("share"))
 
 
-def icd_version_mix(diagnoses: DataFrame, cohort_df: DataFrame) -> DataFrame:
-    """Cohort stays coded only in version 9, only in 10, or in both (by all their rows)."""
+def stay_coding(diagnoses: DataFrame, cohort_df: DataFrame) -> DataFrame:
+    """Per cohort stay, its coding: 'icd9' or 'icd10' if all its diagnosis rows agree, else 'mixed'."""
     dx = diagnoses.select("hadm_id", "icd_version").join(cohort_df.select("hadm_id"), "hadm_id", "left_semi")
     per_stay = dx.groupBy("hadm_id").agg(
         F.bool_and(F.coalesce(F.col("icd_version") == 9, F.lit(False))).alias("all9"),
         F.bool_and(F.coalesce(F.col("icd_version") == 10, F.lit(False))).alias("all10"))
     rows = cohort_df.select("hadm_id").join(per_stay, "hadm_id", "left")
     coding = (F.when(F.col("all9"), "icd9").when(F.col("all10"), "icd10").otherwise("mixed"))
-    counted = rows.groupBy(coding.alias("coding")).agg(F.count(F.lit(1)).alias("n_admissions"))
+    return rows.select("hadm_id", coding.alias("coding"))
+
+
+def icd_version_mix(diagnoses: DataFrame, cohort_df: DataFrame) -> DataFrame:
+    """Cohort stays coded only in version 9, only in 10, or in both (by all their rows)."""
+    counted = stay_coding(diagnoses, cohort_df).groupBy("coding").agg(F.count(F.lit(1)).alias("n_admissions"))
     # At most three rows remain, so the total over all of them is a tiny single-task window.
     total = F.sum("n_admissions").over(Window.partitionBy())
     return counted.select("coding", "n_admissions",
                           F.try_divide(F.col("n_admissions").cast("double"), total).alias("share"))
+
+
+def feature_shift_by_coding_version(features: DataFrame, coding: DataFrame, inputs: list[str]) -> DataFrame:
+    """Per input column: NULL share and mean in version 9 and in version 10 stays, and their
+    standardised difference (version 10 minus 9, over the root mean variance; NULL when neither class
+    varies). Stays with mixed coding are left out."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
+                                 for c in inputs]))
+    rows = (features.join(coding.where(F.col("coding") != "mixed"), "hadm_id")
+            .select("coding", values.alias("v")).select("coding", "v.*"))
+    varies = F.min("x") < F.max("x")
+    stats = rows.groupBy("feature", "coding").agg(
+        F.avg(F.col("x").isNull().cast("double")).alias("missing"), F.avg("x").alias("mean"),
+        F.when(varies, F.var_pop("x")).otherwise(0.0).alias("variance"))
+
+    def of(version: str, column: str) -> Column:
+        return F.max(F.when(F.col("coding") == version, F.col(column)))
+
+    wide = stats.groupBy("feature").agg(*[of(v, c).alias(f"{c}_{v}") for c in ("missing", "mean", "variance")
+                                          for v in ("icd9", "icd10")])
+    spread = F.sqrt((F.col("variance_icd9") + F.col("variance_icd10")) / 2)
+    # One row per input, also when no stay is left to compare.
+    names = features.sparkSession.createDataFrame([(c,) for c in inputs], "feature string")
+    return names.join(wide, "feature", "left").select(
+        "feature", "missing_icd9", "missing_icd10", "mean_icd9", "mean_icd10",
+        F.try_divide(F.col("mean_icd10") - F.col("mean_icd9"), spread).alias("shift"))

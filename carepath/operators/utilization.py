@@ -1,11 +1,10 @@
-"""Prior utilisation: the patient's earlier stays and whole days since the latest one ended.
+"""The patient's earlier events before each cohort stay: how many, and how long ago the latest was.
 
 Computed as one sweep over a patient's timeline instead of a self-join (which would pair every
-stay with every other stay of the patient). Events are the discharges of all admissions and, for
-each cohort stay, a query at its admit time; a running count and a running latest discharge give
-the answer at each query. Discharges sort before queries at equal times, so the bound is
-inclusive. A cohort stay that ends at or before its own admit time also gets a marker just
-before its own discharge, so that stay can be left out of its own history.
+stay with every other stay of the patient). Events sort by time and stay; each cohort stay adds a
+query at its admit time, where a running count and a running latest event give the answer. A stay
+whose own event lies before its query also gets a marker just before that event, so its own event
+can be left out of its history.
 """
 
 from __future__ import annotations
@@ -17,33 +16,57 @@ from carepath.functions.time import whole_days
 from carepath.operators.sequence import running_totals
 
 
-def prior_utilization(admissions: DataFrame, cohort_df: DataFrame) -> DataFrame:
-    """One row per cohort stay: prior_admission_count (0 if none) and days_since_last_discharge."""
-    def ev(df, t, kind, sub, is_disch):
+def _earlier_events(events: DataFrame, own: DataFrame, stays: DataFrame, inclusive: bool) -> DataFrame:
+    """Per stay: hadm_id, admittime, ``n`` earlier events of the patient and the time of the ``latest``.
+
+    ``events`` and ``own`` hold subject_id, hadm_id and t; ``own`` are the stays' own events that lie
+    before their query. ``inclusive`` lets events at the admit time itself count.
+    """
+    def rows(df, t, kind, sub, is_event):
         return df.select("subject_id", "hadm_id", F.col(t).alias("t"), F.lit(kind).alias("kind"),
-                         F.lit(sub).alias("sub"), F.lit(is_disch).alias("is_disch"))
+                         F.lit(sub).alias("sub"), F.lit(is_event).alias("is_event"))
 
-    discharges = ev(admissions.where(F.col("dischtime").isNotNull()), "dischtime", 0, 1, 1)
-    queries = ev(cohort_df, "admittime", 1, 0, 0)
-    inverted = cohort_df.where(F.col("dischtime") <= F.col("admittime"))
-    markers = ev(inverted, "dischtime", 0, 0, 0)
-    events = discharges.unionByName(queries).unionByName(markers)
+    query = 2 if inclusive else 0
+    timeline = (rows(events, "t", 1, 1, 1).unionByName(rows(stays, "admittime", query, 0, 0))
+                .unionByName(rows(own, "t", 1, 0, 0)))
     swept = running_totals(
-        events, "subject_id", [F.col("t"), F.col("kind"), F.col("hadm_id"), F.col("sub")], "t",
-        sums={"n_disch": F.col("is_disch")},
-        maxes={"last": F.when(F.col("is_disch") == 1, F.struct(F.col("t"), F.col("hadm_id")))})
-    at = swept.where(F.col("is_disch") == 0).groupBy("hadm_id").agg(
-        F.max(F.when(F.col("kind") == 1, F.col("n_disch"))).alias("n_disch"),
-        F.max(F.when(F.col("kind") == 1, F.col("last"))).alias("last"),
-        F.max(F.when(F.col("kind") == 0, F.col("last"))).alias("before_own"),
-        F.max(F.col("kind") == 0).alias("inverted"))
+        timeline, "subject_id", [F.col("t"), F.col("kind"), F.col("hadm_id"), F.col("sub")], "t",
+        sums={"n": F.col("is_event")},
+        maxes={"last": F.when(F.col("is_event") == 1, F.struct(F.col("t"), F.col("hadm_id")))})
+    is_query = F.col("kind") == query
+    at = swept.where(F.col("is_event") == 0).groupBy("hadm_id").agg(
+        F.max(F.when(is_query, F.col("n"))).alias("n"),
+        F.max(F.when(is_query, F.col("last"))).alias("last"),
+        F.max(F.when(~is_query, F.col("last"))).alias("before_own"),
+        F.max(~is_query).alias("has_own"))
     own_is_last = F.col("last.hadm_id") == F.col("hadm_id")
-    latest = F.when(own_is_last, F.col("before_own.t")).otherwise(F.col("last.t"))
-    count = F.col("n_disch") - F.when(F.col("inverted"), 1).otherwise(0)
-    res = at.select("hadm_id", count.cast("bigint").alias("prior_admission_count"),
-                    latest.alias("_latest"))
-    joined = cohort_df.select("hadm_id", "admittime").join(res, "hadm_id", "left")
-    return joined.select(
-        "hadm_id", F.coalesce(F.col("prior_admission_count"), F.lit(0)).cast("bigint")
-        .alias("prior_admission_count"),
-        whole_days(F.col("_latest"), F.col("admittime")).alias("days_since_last_discharge"))
+    res = at.select("hadm_id", (F.col("n") - F.when(F.col("has_own"), 1).otherwise(0)).alias("n"),
+                    F.when(own_is_last, F.col("before_own.t")).otherwise(F.col("last.t")).alias("latest"))
+    return stays.select("hadm_id", "admittime").join(res, "hadm_id", "left").select(
+        "hadm_id", "admittime", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "latest")
+
+
+def prior_utilization(admissions: DataFrame, cohort_df: DataFrame) -> DataFrame:
+    """One row per cohort stay: stays of the patient that ended at or before its admit time, and whole
+    days since the latest of them ended (NULL if none)."""
+    def ends(df):
+        return df.where(F.col("dischtime").isNotNull()).select("subject_id", "hadm_id", F.col("dischtime").alias("t"))
+
+    own = ends(cohort_df.where(F.col("dischtime") <= F.col("admittime")))
+    return _earlier_events(ends(admissions), own, cohort_df, inclusive=True).select(
+        "hadm_id", F.col("n").alias("prior_admission_count"),
+        whole_days(F.col("latest"), F.col("admittime")).alias("days_since_last_discharge"))
+
+
+def prior_emergency_use(admissions: DataFrame, cohort_df: DataFrame) -> DataFrame:
+    """One row per cohort stay: emergency visits of the patient registered before its admit time,
+    its own visit left out, and whole days since the latest of them (NULL if none). Only the
+    registration time decides, so stays that overlap or are still open count."""
+    visits = admissions.where(F.col("edregtime").isNotNull()).select(
+        "subject_id", "hadm_id", F.col("edregtime").alias("t"))
+    stays = cohort_df.select("subject_id", "hadm_id", "admittime")
+    own = (visits.join(stays.select("hadm_id", "admittime"), "hadm_id")
+           .where(F.col("t") < F.col("admittime")).select("subject_id", "hadm_id", "t"))
+    return _earlier_events(visits, own, stays, inclusive=False).select(
+        "hadm_id", F.col("n").alias("prior_emergency_count"),
+        whole_days(F.col("latest"), F.col("admittime")).alias("days_since_last_emergency"))

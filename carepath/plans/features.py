@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepath.operators import codes, cohort as cohort_ops, features as feat, labs, medications
+from carepath.operators import codes, cohort as cohort_ops, features as feat, labs, medications, utilization
 from carepath.operators.demographics import demographic_features as _demographics
-from carepath.operators.utilization import prior_utilization as _prior
 from carepath.session import scratch_path
 from carepath.sources import open_tables, read_parquet, write_parquet
 
@@ -79,8 +78,22 @@ def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier stays of the patient and whole days since the latest ended, per cohort stay."""
     t = open_tables(spark, data_dir)
-    return _prior(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]),
-                  stays_of(spark, data_dir))
+    return utilization.prior_utilization(
+        t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]), stays_of(spark, data_dir))
+
+
+def prior_emergency_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier emergency visits of the patient and whole days since the latest, per cohort stay."""
+    t = open_tables(spark, data_dir)
+    return utilization.prior_emergency_use(t.table("admissions", ["subject_id", "hadm_id", "edregtime"]),
+                                           stays_of(spark, data_dir))
+
+
+def medication_dose_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether diabetes drug doses went up, down or stayed steady during each cohort stay."""
+    orders = open_tables(spark, data_dir).table(
+        "prescriptions", ["hadm_id", "drug", "starttime", "dose_val_rx", "dose_unit_rx"])
+    return medications.medication_dose_changes(orders, stays_of(spark, data_dir))
 
 
 def demographic_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.concepts import COMORBIDITY_CATEGORIES
+from carepath.models.encoding import EXCLUDED
 from carepath.operators import audits, codes, labs, medications, reports
 from carepath.operators import schema_checks, stay_audits
 from carepath.operators.utilization import prior_utilization
@@ -23,6 +24,27 @@ def readmission_rate_by_subgroup(spark: SparkSession, data_dir: str) -> DataFram
                                                 open_tables(spark, data_dir).patients)
 
 
+def readmission_rate_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate within 7, 30 and 90 days, overall and by admission type."""
+    return reports.readmission_rate_by_horizon(fp.cohort_of(spark, data_dir))
+
+
+def feature_shift_by_coding_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model input differs between stays coded in version 9 and in version 10."""
+    features = fp.build_features(spark, data_dir)
+    inputs = [c for c, kind in features.dtypes if c not in EXCLUDED and kind != "string"]
+    coding = reports.stay_coding(
+        open_tables(spark, data_dir).table("diagnoses_icd", ["hadm_id", "icd_version"]), features)
+    return reports.feature_shift_by_coding_version(features, coding, inputs)
+
+
+def lab_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored units of each lab item and how many results use another than its most common one."""
+    t = open_tables(spark, data_dir)
+    return labs.lab_unit_audit(t.table("labevents", ["labevent_id", "itemid", "valueuom"]),
+                               t.table("lab_feed", ["result_id", "itemid", "valueuom"]))
+
+
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of cohort stays each readmitted into the next within 30 days."""
     return reports.readmission_chains(fp.cohort_of(spark, data_dir))

@@ -27,6 +27,8 @@ FULL: dict[str, dict[str, T.DataType]] = {
                   "itemid": L, "charttime": TS, "storetime": TS, "value": S, "valuenum": D,
                   "valueuom": S, "ref_range_lower": D, "ref_range_upper": D, "flag": S,
                   "priority": S, "comments": S},
+    "lab_feed": {"result_id": L, "subject_id": L, "itemid": L, "charttime": TS, "valuenum": D,
+                 "valueuom": S, "sender": S},
     "prescriptions": {"subject_id": L, "hadm_id": L, "pharmacy_id": L, "starttime": TS,
                       "stoptime": TS, "drug_type": S, "drug": S, "formulary_drug_cd": S,
                       "prod_strength": S, "dose_val_rx": S, "dose_unit_rx": S, "route": S},
