@@ -3,7 +3,8 @@
 Rows are hashed on a key into buckets. A micro-batch rewrites only the buckets its changes touch,
 as a new ``version`` (the batch id) of those buckets; readers take the latest version of every
 bucket. Writing uses dynamic partition overwrite, so a batch replayed after a restart replaces the
-versions it wrote before instead of adding rows. Old versions stay until a retention job removes
+versions it wrote before instead of adding rows. A removed key leaves a marker row in that version, so
+that a bucket without any other rows still gets one and its old version is not read again. Old versions stay until a retention job removes
 them.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 VERSION = "version"
 BUCKET = "bucket"
+REMOVED = "removed"
 N_BUCKETS = 64
 
 
@@ -39,7 +41,7 @@ def _latest(table: DataFrame) -> DataFrame:
 def read_result(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of a result table, or None before the first batch."""
     table = _table(spark, path)
-    return None if table is None else _latest(table).drop(BUCKET, VERSION)
+    return None if table is None else _latest(table).where(~F.col(REMOVED)).drop(BUCKET, VERSION, REMOVED)
 
 
 def upsert(spark: SparkSession, path: str, batch_id: int, key: str, changed: DataFrame,
@@ -53,11 +55,13 @@ def upsert(spark: SparkSession, path: str, batch_id: int, key: str, changed: Dat
     if not touched:
         return
     current = _table(spark, path)
-    fresh = changed.withColumn(BUCKET, bucket_of(key, n_buckets))
+    fresh = changed.withColumn(BUCKET, bucket_of(key, n_buckets)).withColumn(REMOVED, F.lit(False))
+    removed = replaced.join(changed.select(key), key, "left_anti").withColumn(REMOVED, F.lit(True))
     if current is not None:
-        kept = (_latest(current.where(F.col(BUCKET).isin(touched))).drop(VERSION)
+        kept = (_latest(current.where(F.col(BUCKET).isin(touched))).where(~F.col(REMOVED)).drop(VERSION)
                 .join(replaced.select(key), key, "left_anti"))
         fresh = kept.unionByName(fresh.select(*kept.columns))
+    fresh = fresh.unionByName(removed, allowMissingColumns=True)
     (fresh.withColumn(VERSION, F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET, VERSION).parquet(path))
