@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carepath.functions.time import whole_days
 from carepath.operators.sequence import running_totals
+from carepath.sources.sinks import materialize
 
 
 def _earlier_events(events: DataFrame, own: DataFrame, stays: DataFrame, inclusive: bool) -> DataFrame:
@@ -27,8 +28,9 @@ def _earlier_events(events: DataFrame, own: DataFrame, stays: DataFrame, inclusi
                          F.lit(sub).alias("sub"), F.lit(is_event).alias("is_event"))
 
     query = 2 if inclusive else 0
-    timeline = (rows(events, "t", 1, 1, 1).unionByName(rows(stays, "admittime", query, 0, 0))
-                .unionByName(rows(own, "t", 1, 0, 0)))
+    # The sweep reads the timeline twice, so it is written first and the sources are read once.
+    timeline = materialize(rows(events, "t", 1, 1, 1).unionByName(rows(stays, "admittime", query, 0, 0))
+                           .unionByName(rows(own, "t", 1, 0, 0)), "timeline")
     swept = running_totals(
         timeline, "subject_id", [F.col("t"), F.col("kind"), F.col("hadm_id"), F.col("sub")], "t",
         sums={"n": F.col("is_event")},

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from carepath.operators import codes, cohort as cohort_ops, features as feat, labs, medications, utilization
 from carepath.operators.demographics import demographic_features as _demographics
 from carepath.session import scratch_path
-from carepath.sources import open_tables, read_parquet, write_parquet
+from carepath.sources import materialize, open_tables, read_parquet, write_parquet
 
 
 def cohort_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled cohort (unordered) of a data folder, the input of the label-based reports."""
-    t = open_tables(spark, data_dir)
-    return cohort_ops.cohort(t.table("admissions", cohort_ops.ADMISSION_COLUMNS),
-                             t.table("diagnoses_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"]))
+    """The labelled cohort (unordered) of a data folder, the input of the label-based reports.
+
+    Labels use the eligible stays twice, so these are written first and the sources are read once.
+    """
+    eligible = cohort_ops.eligible_admissions(cohort_ops.cohort_admissions(*_cohort_inputs(spark, data_dir)))
+    return cohort_ops.label_cohort(cohort_ops.next_admission(materialize(eligible, "eligible")))
 
 
 def stays_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +25,7 @@ def stays_of(spark: SparkSession, data_dir: str) -> DataFrame:
     Blocks that only need a stay's ids and times use this: it is a filtered scan and a semi join,
     without the per-patient ordering the labels need.
     """
-    t = open_tables(spark, data_dir)
-    adm, dx = (t.table("admissions", cohort_ops.ADMISSION_COLUMNS),
-               t.table("diagnoses_icd", ["subject_id", "hadm_id", "icd_code", "icd_version"]))
-    return cohort_ops.eligible_admissions(cohort_ops.cohort_admissions(adm, dx)).select(
+    return cohort_ops.eligible_admissions(cohort_ops.cohort_admissions(*_cohort_inputs(spark, data_dir))).select(
         "subject_id", "hadm_id", "admittime", "dischtime")
 
 
@@ -79,14 +78,15 @@ def prior_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier stays of the patient and whole days since the latest ended, per cohort stay."""
     t = open_tables(spark, data_dir)
     return utilization.prior_utilization(
-        t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]), stays_of(spark, data_dir))
+        t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]),
+        materialize(stays_of(spark, data_dir), "stays"))
 
 
 def prior_emergency_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier emergency visits of the patient and whole days since the latest, per cohort stay."""
     t = open_tables(spark, data_dir)
     return utilization.prior_emergency_use(t.table("admissions", ["subject_id", "hadm_id", "edregtime"]),
-                                           stays_of(spark, data_dir))
+                                           materialize(stays_of(spark, data_dir), "stays"))
 
 
 def medication_dose_changes(spark: SparkSession, data_dir: str) -> DataFrame:

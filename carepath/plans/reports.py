@@ -12,7 +12,7 @@ from carepath.operators import schema_checks, stay_audits
 from carepath.operators.utilization import prior_utilization
 from carepath.plans import features as fp
 from carepath.session import scratch_path
-from carepath.sources import open_tables, read_raw
+from carepath.sources import materialize, open_tables, read_raw
 
 COHORT = fp.COHORT
 DX_COLUMNS = ["subject_id", "hadm_id", "seq_num", "icd_code", "icd_version"]
@@ -47,7 +47,7 @@ def lab_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of cohort stays each readmitted into the next within 30 days."""
-    return reports.readmission_chains(fp.cohort_of(spark, data_dir))
+    return reports.readmission_chains(materialize(fp.cohort_of(spark, data_dir), "cohort"))
 
 
 def days_to_readmission_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,8 @@ def top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def readmission_rate_by_prior_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rate of cohort stays by number of earlier stays."""
     t = open_tables(spark, data_dir)
-    c = fp.cohort_of(spark, data_dir)
-    prior = prior_utilization(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]),
-                              fp.stays_of(spark, data_dir))
+    c = materialize(fp.cohort_of(spark, data_dir), "cohort")
+    prior = prior_utilization(t.table("admissions", ["subject_id", "hadm_id", "admittime", "dischtime"]), c)
     return reports.readmission_rate_by_prior_admissions(c, prior)
 
 

@@ -1,15 +1,14 @@
-"""Parquet output: replace what was written before, create missing parent folders."""
+"""Parquet output, and intermediate tables in the shared work folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepath.session import ensure_parent
+from carepath.session import scratch_path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a Parquet folder at ``path``, replacing earlier output there."""
-    ensure_parent(path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -19,3 +18,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared work folder and read it back.
+
+    This cuts its lineage: later uses, and a lost executor, read the written files, not the sources.
+    """
+    return read_parquet(df.sparkSession, write_parquet(df, scratch_path(df.sparkSession, name)))

@@ -1,11 +1,9 @@
 """Structured Streaming upkeep of the cohort and of last lab values.
 
-Results are bucketed, versioned tables: each micro-batch rewrites only the hash buckets its
-changes touch, as a new version (the batch id) written with dynamic partition overwrite, so a
-batch replayed after a restart replaces its own versions instead of adding rows. ``read_result``
-returns the latest version of every bucket.
+Results are versioned tables: each micro-batch writes only the rows it changed, as a new version (the
+batch id). ``read_result`` returns the newest rows of every key.
 """
 
-from carepath.streaming.snapshots import read_result
+from carepath.streaming.snapshots import compact, read_result
 
-__all__ = ["read_result"]
+__all__ = ["compact", "read_result"]

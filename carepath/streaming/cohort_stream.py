@@ -3,12 +3,12 @@
 Both sources are read as file streams and unioned into one stream of envelopes, so a single query
 (one checkpoint) sees them in arrival order. Each micro-batch:
 
-1. lands its rows in per-source tables partitioned by patient bucket and batch id (dynamic
-   partition overwrite makes a replayed batch replace its own files);
-2. finds the patients the batch touches and rebuilds their cohort rows from everything landed so
+1. lands its admissions and its diabetes diagnoses, the only ones that matter, in tables partitioned
+   by patient bucket and batch id (dynamic partition overwrite makes a replayed batch replace its
+   own files);
+2. finds the patients these rows touch and rebuilds their cohort rows from everything landed so
    far, with the same operators as the batch job, reading only their buckets;
-3. upserts the result by patient: the touched patients' rows are replaced by their rebuilt rows,
-   rewriting only the result buckets they hash to.
+3. writes the rebuilt rows of the touched patients, which replace their earlier ones.
 
 A stay enters once a matching diagnosis arrives, whichever came first, and labels of earlier
 stays change when a later stay of the patient arrives.
@@ -16,16 +16,18 @@ stays change when a later stay of the patient arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carepath.functions.codes import diabetes_code_rule
 from carepath.operators import cohort as cohort_ops
 from carepath.sources.schemas import FULL, declared_schema
-from carepath.streaming.snapshots import bucket_of, upsert
+from carepath.streaming.snapshots import read_if_written, upsert
 
 ADM = cohort_ops.ADMISSION_COLUMNS
 DX = ["subject_id", "hadm_id", "icd_code", "icd_version"]
+N_BUCKETS = 64
 
 
 def envelope_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str,
@@ -45,47 +47,52 @@ def envelope_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str
     return adm.unionByName(dx)
 
 
-def _landed(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return table.where(F.col("bucket").isin(buckets))
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("subject_id"), F.lit(n_buckets)).cast("int")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
-                  result_dir: str) -> None:
-    adm = batch.where(F.col("kind") == "admission").select("adm.*")
-    dx = batch.where(F.col("kind") == "diagnosis").select("dx.*")
-    for df, name in ((adm, "admissions"), (dx, "diagnoses_icd")):
-        (df.withColumn("bucket", bucket_of("subject_id")).withColumn("batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch").parquet(f"{state_dir}/{name}"))
-    touched = adm.select("subject_id").unionByName(dx.select("subject_id")).distinct()
-    # The touched buckets are a few small integers (at most the bucket count).
-    buckets = [r[0] for r in touched.select(bucket_of("subject_id").alias("b")).distinct().collect()]
-    if not buckets:
-        return
-
-    def landed(name: str, cols: list[str]) -> DataFrame:
-        rows = _landed(spark, f"{state_dir}/{name}", buckets)
-        if rows is None:
-            return spark.createDataFrame([], declared_schema(name, cols))
-        return rows.select(*cols).join(touched, "subject_id", "left_semi")
-
-    rebuilt = cohort_ops.cohort(landed("admissions", ADM), landed("diagnoses_icd", DX))
-    upsert(spark, result_dir, batch_id, "subject_id", rebuilt.select(*cohort_ops.COHORT_COLUMNS),
-           replaced_keys=touched)
+                  result_dir: str, n_buckets: int = N_BUCKETS) -> None:
+    """Land one micro-batch and write the rebuilt cohort rows of the patients it touches."""
+    batch = batch.persist()
+    try:
+        parts = {"admissions": batch.where(F.col("kind") == "admission").select("adm.*"),
+                 "diagnoses_icd": batch.where(F.col("kind") == "diagnosis").select("dx.*")
+                 .where(diabetes_code_rule("icd_code", "icd_version"))}
+        for name, df in parts.items():
+            (df.withColumn("bucket", _bucket(n_buckets)).withColumn("batch", F.lit(int(batch_id)))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "batch").parquet(f"{state_dir}/{name}"))
+        touched = (parts["admissions"].select("subject_id").unionByName(parts["diagnoses_icd"].select("subject_id"))
+                   .where("subject_id IS NOT NULL").distinct())
+        # The touched buckets are a few small integers (at most the bucket count).
+        buckets = [r[0] for r in touched.select(_bucket(n_buckets)).distinct().collect()]
+        if not buckets:
+            return
+
+        def landed(name: str, cols: list[str]) -> DataFrame:
+            rows = read_if_written(spark, f"{state_dir}/{name}")
+            if rows is None:
+                return spark.createDataFrame([], declared_schema(name, cols))
+            return rows.where(F.col("bucket").isin(buckets)).select(*cols).join(touched, "subject_id", "left_semi")
+
+        rebuilt = cohort_ops.cohort(landed("admissions", ADM), landed("diagnoses_icd", DX))
+        upsert(result_dir, batch_id, "subject_id", rebuilt, replaced_keys=touched)
+    finally:
+        batch.unpersist()
 
 
 def start_cohort_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str,
                         checkpoint_dir: str, state_dir: str, result_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the stream; source progress lives in ``checkpoint_dir``, landed rows in ``state_dir``."""
+                        available_now: bool = True, max_files_per_trigger: int = 1,
+                        n_buckets: int = N_BUCKETS) -> StreamingQuery:
+    """Start the stream; source progress lives in ``checkpoint_dir``, landed rows in ``state_dir``.
+
+    A batch rereads the landed buckets of the patients it touches, so choose ``n_buckets`` well above the
+    number of patients in a usual batch, and keep it for the life of ``state_dir``.
+    """
     stream = envelope_stream(spark, admissions_dir, diagnoses_dir, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, state_dir, result_dir)))
+              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, state_dir, result_dir, n_buckets)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -58,7 +58,7 @@ def start_last_lab_stream(spark: SparkSession, landing_dir: str, cohort_df: Data
     agg = last_lab_aggregate(lab_stream(spark, landing_dir, max_files_per_trigger), cohort_df)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, result_dir, batch_id, "hadm_id", values_of(batch))
+        upsert(result_dir, batch_id, "hadm_id", values_of(batch))
 
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(publish))

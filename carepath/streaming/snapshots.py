@@ -1,68 +1,62 @@
-"""Result tables kept current from ``foreachBatch``: bucketed, versioned upserts.
+"""Result tables kept current from ``foreachBatch``: each micro-batch adds only what it changed.
 
-Rows are hashed on a key into buckets. A micro-batch rewrites only the buckets its changes touch,
-as a new ``version`` (the batch id) of those buckets; readers take the latest version of every
-bucket. Writing uses dynamic partition overwrite, so a batch replayed after a restart replaces the
-versions it wrote before instead of adding rows. A removed key leaves a marker row in that version, so
-that a bucket without any other rows still gets one and its old version is not read again. Old versions stay until a retention job removes
-them.
+The new rows of all changed keys are written as one ``version`` (the batch id), and readers take every
+key's rows of its newest version, so a write costs the same however large the result has grown. A
+removed key leaves a marker row. Writing uses dynamic partition overwrite, so a batch replayed after a
+restart replaces its own version instead of adding rows. ``compact`` copies the current rows to a new
+table once old versions outweigh them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "version"
-BUCKET = "bucket"
 REMOVED = "removed"
-N_BUCKETS = 64
+COMPACTED = -1  # older than any batch, so that a replayed batch leaves the copied rows alone
 
 
-def bucket_of(key: str, n_buckets: int = N_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def _table(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def _latest(table: DataFrame) -> DataFrame:
-    # One row per bucket: the newest version of each (read from partition values).
-    newest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    return table.join(newest, [BUCKET, VERSION])
+def read_result(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The current rows of a result table kept by ``key``, or None before the first batch."""
+    table = read_if_written(spark, path)
+    if table is None:
+        return None
+    newest = table.groupBy(key).agg(F.max(VERSION).alias(VERSION))
+    current = table.join(newest, [key, VERSION]).where(~F.col(REMOVED))
+    return current.select(*[c for c in table.columns if c not in (VERSION, REMOVED)])
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a result table, or None before the first batch."""
-    table = _table(spark, path)
-    return None if table is None else _latest(table).where(~F.col(REMOVED)).drop(BUCKET, VERSION, REMOVED)
+def _write(rows: DataFrame, path: str, version: int) -> None:
+    (rows.withColumn(VERSION, F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path))
 
 
-def upsert(spark: SparkSession, path: str, batch_id: int, key: str, changed: DataFrame,
-           replaced_keys: DataFrame | None = None, n_buckets: int = N_BUCKETS) -> None:
-    """Replace the rows whose ``key`` is in ``replaced_keys`` (default: the keys of ``changed``)
-    by ``changed``, rewriting only the buckets involved."""
-    replaced = (replaced_keys if replaced_keys is not None else changed).select(key).distinct()
-    replaced = replaced.withColumn(BUCKET, bucket_of(key, n_buckets))
-    # At most n_buckets small integers.
-    touched = [r[0] for r in replaced.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = _table(spark, path)
-    fresh = changed.withColumn(BUCKET, bucket_of(key, n_buckets)).withColumn(REMOVED, F.lit(False))
-    removed = replaced.join(changed.select(key), key, "left_anti").withColumn(REMOVED, F.lit(True))
-    if current is not None:
-        kept = (_latest(current.where(F.col(BUCKET).isin(touched))).where(~F.col(REMOVED)).drop(VERSION)
-                .join(replaced.select(key), key, "left_anti"))
-        fresh = kept.unionByName(fresh.select(*kept.columns))
-    fresh = fresh.unionByName(removed, allowMissingColumns=True)
-    (fresh.withColumn(VERSION, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET, VERSION).parquet(path))
+def upsert(path: str, batch_id: int, key: str, changed: DataFrame, replaced_keys: DataFrame | None = None) -> None:
+    """Replace the rows of the keys in ``replaced_keys`` (default: the keys of ``changed``) by ``changed``.
 
+    Keys are not null. A key of ``replaced_keys`` without a row in ``changed`` is removed.
+    """
+    rows = changed.withColumn(REMOVED, F.lit(False))
+    if replaced_keys is not None:
+        gone = replaced_keys.select(key).distinct().join(changed.select(key), key, "left_anti")
+        rows = rows.unionByName(gone.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+    _write(rows, path, int(batch_id))
+
+
+def compact(spark: SparkSession, path: str, key: str, new_path: str) -> None:
+    """Copy the current rows to a new table, for the stopped stream to go on with."""
+    current = read_result(spark, path, key)
+    if current is not None:
+        _write(current.withColumn(REMOVED, F.lit(False)), new_path, COMPACTED)

@@ -10,6 +10,7 @@ import re
 import pytest
 
 from carepath.plans import cohort, features, reports
+from carepath.sources import sinks
 from tests.helpers import data_dir
 
 JOBS = [getattr(m, n) for m in (cohort, features, reports) for n in dir(m)
@@ -61,3 +62,18 @@ def test_analyte_items_reach_the_lab_scan(spark, job):
     text = plan_text(job(spark, data_dir("sf0.01")))
     lab_scan = [b for b in text.split("\n\n") if "labevents.parquet" in b][0]
     assert "In(itemid" in lab_scan and "IsNotNull(valuenum)" in lab_scan
+
+
+@pytest.mark.parametrize("job", [features.prior_utilization, reports.readmission_rate_by_prior_admissions,
+                                 reports.readmission_chains])
+def test_sweeps_read_their_sources_once(spark, job, monkeypatch):
+    plans, write = [], sinks.write_parquet
+
+    def recording(df, path):
+        plans.append(plan_text(df))
+        return write(df, path)
+
+    monkeypatch.setattr(sinks, "write_parquet", recording)
+    plans.append(plan_text(job(spark, data_dir("sf0.01"))))
+    scans = re.findall(r"Location: \w+ \[[^\]]*/(\w+)\.parquet\]", "\n".join(plans))
+    assert scans.count("diagnoses_icd") == 1 and scans.count("admissions") <= 2, scans

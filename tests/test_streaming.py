@@ -38,13 +38,13 @@ def test_last_labs_stream_handles_late_and_resent_rows(spark):
     late_latest = lab_row(101, 102, 50852, datetime(2150, 2, 9, 6, 0), 9.9)      # the latest HbA1c
     land(spark, rows[:4], "labevents", landing)
     start_last_lab_stream(spark, landing, coh, ckpt, result).awaitTermination()
-    first = read_result(spark, result)
+    first = read_result(spark, result, "hadm_id")
     assert first is not None and first.count() == 1
     land(spark, rows[4:], "labevents", landing)
     land(spark, [late_earlier, late_latest], "labevents", landing)
     land(spark, rows, "labevents", landing)          # re-sent batch of exact repeats
     start_last_lab_stream(spark, landing, coh, ckpt, result).awaitTermination()
-    got = read_result(spark, result)
+    got = read_result(spark, result, "hadm_id")
     all_rows = spark.createDataFrame(rows + [late_earlier, late_latest],
                                      declared_schema("labevents", list(FULL["labevents"])))
     want = last_lab_values(all_rows, coh)
@@ -64,12 +64,12 @@ def test_cohort_stream_matches_batch(spark):
     land(spark, dx_rows[:8], "diagnoses_icd", dx_dir)
     land(spark, adm_rows[:3], "admissions", adm_dir)
     start_cohort_stream(spark, adm_dir, dx_dir, f"{base}/ckpt", f"{base}/state", f"{base}/result").awaitTermination()
-    mid = read_result(spark, f"{base}/result")
+    mid = read_result(spark, f"{base}/result", "subject_id")
     assert {r["hadm_id"] for r in mid.collect()} == {101, 102, 103}
     land(spark, dx_rows[8:] + dx_rows[:2], "diagnoses_icd", dx_dir)
     land(spark, adm_rows[3:], "admissions", adm_dir)
     start_cohort_stream(spark, adm_dir, dx_dir, f"{base}/ckpt", f"{base}/state", f"{base}/result").awaitTermination()
-    got = read_result(spark, f"{base}/result")
+    got = read_result(spark, f"{base}/result", "subject_id")
     t = golden.tables(spark)
     want = C.cohort(t["admissions"], t["diagnoses_icd"])
     assert sorted_rows(got, C.COHORT_COLUMNS) == sorted_rows(want, C.COHORT_COLUMNS)
