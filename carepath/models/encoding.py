@@ -16,7 +16,7 @@ EXCLUDED = ["subject_id", "hadm_id", "admittime", "dischtime", "next_admittime",
             "days_to_next_admission", "readmitted_30d"]
 # Columns that jobs add around the feature table (split, fold, label copies, weights).
 HELPERS = ["split", "fold", "label", "weight"]
-CATEGORICAL = ["admission_type", "race", "insurance", "gender"]
+CATEGORICAL = ["admission_type", "race", "insurance", "gender", "diagnosis_group"]
 LABEL = "readmitted_30d"
 
 

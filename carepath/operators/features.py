@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.functions.concepts import COMORBIDITY_CATEGORIES, LAST_LAB_ANALYTES
+from carepath.functions.concepts import COMORBIDITY_CATEGORIES, LABELLED_ANALYTES, LAST_LAB_ANALYTES
 from carepath.operators.codes import (comorbidity_flags, crosswalk_best_match, flag_column,
                                       translate_codes)
 from carepath.operators.cohort import COHORT_COLUMNS
@@ -17,6 +17,7 @@ from carepath.operators.utilization import prior_utilization
 MEDICATION_COLUMNS = ["n_distinct_medications", "on_insulin", "on_metformin", "on_sulfonylurea"]
 UTILIZATION_COLUMNS = ["prior_admission_count", "days_since_last_discharge"]
 DEMOGRAPHIC_COLUMNS = ["gender", "anchor_age"]
+LAB_SUMMARIES = ["min_value", "max_value", "mean_value", "delta_value"]
 
 
 def feature_columns(categories: list[str] | None = None, analytes: dict | None = None) -> list[str]:
@@ -62,6 +63,16 @@ def build_features(cohort_df: DataFrame, admissions: DataFrame, diagnoses: DataF
     return assemble_features(cohort_df, blocks, categories)
 
 
+def extend_features(features: DataFrame, lab_stats: DataFrame, groups: DataFrame, emergency: DataFrame) -> DataFrame:
+    """The feature table with each analyte's summaries over the stay, the primary diagnosis group and
+    earlier emergency use. Every stay is kept; what a stay lacks is NULL."""
+    summaries = [F.max(F.when(F.col("analyte") == a, F.col(s))).alias(f"{a}_{s}")
+                 for a in [*LAST_LAB_ANALYTES, *LABELLED_ANALYTES] for s in LAB_SUMMARIES]
+    return (features.join(lab_stats.groupBy("hadm_id").agg(*summaries), "hadm_id", "left")
+            .join(groups.select("hadm_id", "diagnosis_group"), "hadm_id", "left")
+            .join(emergency, "hadm_id", "left"))
+
+
 def null_rate_profile(features: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` columns with the highest share of NULLs (ties by name), with table size.
 

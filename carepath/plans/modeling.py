@@ -13,21 +13,15 @@ from pyspark.sql import functions as F
 
 from carepath.functions.concepts import age_band
 from carepath.models import calibration, encoding, explain, metrics, splits, training, tree_shapley
+from carepath.operators import labs, reports, utilization
+from carepath.operators.features import extend_features
 from carepath.plans import features as fp
 from carepath.session import scratch_path
-from carepath.sources import open_tables, read_parquet, write_parquet
+from carepath.sources import materialize, open_tables, read_parquet, write_parquet
 
 DEFAULT_CALIBRATED_MODEL = "gradient_boosting"
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh table in the shared work folder and read it back (cuts lineage;
-    a lost executor recomputes from the written files, not from the sources)."""
-    path = scratch_path(spark, name)
-    write_parquet(df, path)
-    return read_parquet(spark, path)
-
-
 @dataclass
 class Prepared:
     rows: DataFrame           # feature rows with split and encoding helper columns
@@ -41,9 +35,13 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str, seed: int = splits.DEFAULT_SEED) -> Prepared:
+    """The data folder's feature table, split and encoded."""
+    return prepare_features(fp.build_features(spark, data_dir), seed)
+
+
+def prepare_features(feats: DataFrame, seed: int = splits.DEFAULT_SEED) -> Prepared:
     """Feature rows with splits written once, the encoder fitted on training rows, and encoded rows."""
-    feats = fp.build_features(spark, data_dir)
-    rows = materialize(spark, encoding.prepare_for_encoding(splits.patient_split(feats, seed)), "model-input")
+    rows = materialize(encoding.prepare_for_encoding(splits.patient_split(feats, seed)), "model-input")
     train = rows.where(F.col("split") == "train")
     weights = splits.class_weights(train)
     encoder = encoding.fit_encoder(train)
@@ -131,6 +129,22 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("model", F.col("n").alias("n_test"), "positive_rate", "auc", "brier")
 
 
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether lab summaries of the stay, the primary diagnosis group and earlier emergency use improve
+    the three models: ROC AUC and Brier score with ('extended') and without them ('base')."""
+    base = materialize(fp.build_features(spark, data_dir), "features")
+    t = open_tables(spark, data_dir)
+    extended = materialize(extend_features(
+        base, labs.lab_summary_stats(t.labevents, base, labs.resolve_analytes(t.d_labitems)),
+        reports.primary_diagnosis_group(t.table("diagnoses_icd", ["hadm_id", "seq_num", "icd_code", "icd_version"]), base),
+        utilization.prior_emergency_use(t.table("admissions", ["subject_id", "hadm_id", "edregtime"]), base)),
+        "extended-features")
+    parts = [_test_scores(prepare_features(rows)).withColumn("feature_set", F.lit(name))
+             for name, rows in (("base", base), ("extended", extended))]
+    m = metrics.summary_metrics(parts[0].unionByName(parts[1]), ["model", "feature_set"])
+    return m.select("model", "feature_set", F.col("n").alias("n_test"), "positive_rate", "auc", "brier")
+
+
 def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed readmission in ten probability bins, per model."""
     return metrics.reliability_bins(_test_scores(prepare(spark, data_dir)), ["model"])

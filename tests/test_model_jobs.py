@@ -53,6 +53,16 @@ def test_comparison_subgroups_and_calibration_agree(spark):
         assert rows["uncalibrated"]["brier"] == pytest.approx(comp[model]["brier"])
 
 
+def test_feature_sets_are_compared_on_the_same_stays(spark):
+    folder = data_dir("sf0.01")
+    rows = {(r["model"], r["feature_set"]): r for r in modeling.feature_set_comparison(spark, folder).collect()}
+    assert set(rows) == {(m, s) for m in training.MODELS for s in ("base", "extended")}
+    assert len({(r["n_test"], round(r["positive_rate"], 12)) for r in rows.values()}) == 1
+    for r in modeling.model_comparison(spark, folder).collect():
+        same = rows[r["model"], "base"]
+        assert same["auc"] == pytest.approx(r["auc"]) and same["brier"] == pytest.approx(r["brier"])
+
+
 def test_cross_validated_selection_chooses_one_setting_per_model(spark):
     rows = modeling.cross_validated_model_selection(spark, data_dir("sf0.01")).collect()
     for model in training.MODELS:
