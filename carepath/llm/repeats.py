@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.llm.tables import shuffle_partitions, text_chunks
+from carepath.llm.tables import shuffle_partitions, text_chunks, written
 
 LENGTH = 100
 GRAM = 40
@@ -326,23 +326,28 @@ def _windows_to_spans(doc, mark, start, owner, offset) -> pa.RecordBatch:
     return _spans(doc[owner[a]], mark[owner[a]], start[owner[a]] + offset[a], offset[b] - offset[a] + LENGTH)
 
 
-def _keyed(docs: DataFrame, id_col: str) -> DataFrame:
-    """Adds ``doc`` and ``mark``, which together name a text and give the order of the corpus.
+def _keyed(docs: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``doc`` and ``mark``, which name a text and give the order of the corpus, and each text once.
 
-    Ids that occur more than once are told apart by the hash of their text; missing ids come last.
+    Ids that occur more than once are told apart by the hash of their text. Rows without an id come last,
+    each with a number of its own.
     """
     rows = docs.withColumn("doc", F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)))
     several = rows.groupBy("doc").count().where("count > 1").select("doc", F.lit(True).alias("several"))
     if several.isEmpty():
-        return rows.withColumn("mark", F.lit(0).cast("long"))
-    return (rows.join(several, "doc", "left")
-            .withColumn("mark", F.when(F.col("several"), F.xxhash64("text")).otherwise(F.lit(0))).drop("several"))
+        rows = rows.withColumn("mark", F.lit(0).cast("long"))
+        return rows, rows
+    mark = (F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+            .when(F.col("several"), F.xxhash64("text")).otherwise(F.lit(0)))
+    # Another evaluation could number the rows differently.
+    rows = written(rows.join(several, "doc", "left").withColumn("mark", mark).drop("several"), "keyed-texts")
+    return rows, rows.select("doc", "mark", "text").dropDuplicates(["doc", "mark"])
 
 
 def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     """Spans ``start``, ``size`` of the texts ``doc``, ``mark`` that repeat earlier bytes; they may overlap.
 
-    ``docs`` has ``doc``, ``mark`` and ``text`` (binary). The join that fetches the texts of the segments
+    ``docs`` has ``doc``, ``mark`` and ``text`` (binary), and each text once. The join that fetches the texts of the segments
     keeps all columns, so that a caller who joins ``docs`` by the same keys uses the same exchange.
     """
     parts = shuffle_partitions(docs.sparkSession)
@@ -430,12 +435,12 @@ def without_repeats(docs: DataFrame, carry: list[str], id_col: str = "doc_id", t
     Every byte that lies in a repeated passage of ``LENGTH`` bytes is removed; what repeats is judged on
     the whole input, in the order of ids and positions. ``n_spans`` counts the removed runs. With
     ``characters`` no character is cut in two. Null text counts as empty. Repeated rows, with equal id
-    and text, are one document and get equal results.
+    and text, are one document and get equal results. Every row without an id is a document of its own.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*carry).alias("carried"), text.alias("text"))
-    rows = _keyed(rows, "id").drop("id")
-    spans = (repeated_spans(rows).groupBy("doc", "mark")
+    rows, once = (keyed.drop("id") for keyed in _keyed(rows, "id"))
+    spans = (repeated_spans(once).groupBy("doc", "mark")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
     schema = docs.select(*carry).schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
 

@@ -77,6 +77,20 @@ def test_repeats_equal_brute_force(spark, monkeypatch, hot):
     assert cut.columns == ["doc_id", "text", "score"] and cut.count() == len(texts)
 
 
+def test_repeated_rows_and_missing_ids_keep_one_copy(spark):
+    rng = random.Random(11)
+    a, b, c, d = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(4))
+    once = [(1, a), (2, b[:150] + c), (2, d), (3, "x" + a[50:])]
+    rows = [*once, once[0], once[1], once[1], (None, b), (None, b), (None, b), (None, "short"), (None, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, bytes(r.kept)) for r in repeats.without_repeats(docs, ["doc_id"]).collect()]
+    kept = dict(zip(once, without_repeats_by_hand([t.encode() for _, t in once])))
+    alone = without_repeats_by_hand([t.encode() for _, t in once + rows[7:]])[len(once):]
+    want = [(row[0], kept[row]) for row in rows[:7]] + [(None, text) for text in alone]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert kept[once[0]] == a.encode() and alone.count(b"") == 2
+
+
 def test_merge_runs_orders_all_strings():
     rng = random.Random(5)
     for _ in range(100):
