@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carepath.llm.components import connected_components, unite
 from carepath.llm.tables import shuffle_partitions, text_chunks, written
@@ -45,17 +46,23 @@ def simhash(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """``id`` and ``bits`` (the fingerprint as a signed long) of every row; null text counts as empty."""
+                 text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """``id``, ``bits`` (the fingerprint as a signed long) and the ``carry`` columns of every row.
+
+    Null text counts as empty.
+    """
+    schema = StructType().add("id", "long").add("bits", "long")
+    for field in docs.select(*carry).schema:
+        schema.add(field)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
             found = np.array([simhash(t, shingle) for t in part.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found.view(np.int64))],
-                                             names=["id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(found.view(np.int64)), *(part.column(c) for c in carry)], names=schema.names)
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text")
-    return docs.select(F.col(id_col).cast("long").alias("id"), text).mapInArrow(measure, "id long, bits long")
+    return docs.select(F.col(id_col).cast("long").alias("id"), text, *carry).mapInArrow(measure, schema)
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:
@@ -200,10 +207,25 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col:
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each SimHash group, the one of the smallest ``doc_id``.
+    """``docs`` with one row of each SimHash group, one that has the smallest ``doc_id``.
 
-    Columns stay as they are. Rows without a ``doc_id`` stay.
+    Columns stay as they are. Rows without a ``doc_id`` stay. Different texts under one ``doc_id`` are
+    judged each by itself.
     """
-    groups = simhash_groups(docs, shingle, distance)
-    copies = groups.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    rows = written(fingerprints(keyed, shingle, carry=("_text_hash",)), "fingerprints").where("id IS NOT NULL")
+    rows = rows.select(F.col("id").alias("doc_id"), "_text_hash", "bits")
+    # An id can stand on several fingerprints, so these are linked by their own bits.
+    nodes = written(rows.groupBy(F.col("bits").alias("node")).agg(F.min(F.struct("doc_id", "_text_hash")).alias("first")),
+                    "nodes")
+    merged = connected_components(near_fingerprint_links(nodes.select("node", F.col("node").alias("bits")), distance))
+    chosen = (nodes.join(merged, "node", "left").groupBy(F.coalesce("component", "node"))
+              .agg(F.min("first").alias("first")).select("first.*"))
+    key = ["doc_id", "_text_hash"]
+    texts = written(rows.groupBy(*key).count(), "texts")
+    kept = keyed.join(texts.join(chosen, key, "left_anti"), key, "left_anti")
+    repeated = texts.where("count > 1")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").unionByName(
+            kept.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select(*docs.columns)

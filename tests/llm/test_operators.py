@@ -123,6 +123,14 @@ def test_simhash_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want))
 
 
+def test_near_copies_under_shared_ids_are_judged_by_text(spark):
+    rng = random.Random(12)
+    a, b, c = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(300)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (3, c), (4, c), (4, c), (None, a), (None, a)]
+    kept = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((tuple(r) for r in kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (None, a)], key=str)
+
+
 def test_crowded_blocks_lose_no_link(spark):
     rng = np.random.default_rng(0)
     bits = np.unique(rng.integers(0, 1 << 62, 40)[:, None] ^ (1 << rng.integers(0, 62, (40, 10))))
