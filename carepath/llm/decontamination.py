@@ -176,6 +176,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
-    """``docs`` without the documents that contain a test item; columns stay as they are."""
-    leaks = find_leaks(docs, items, error_share).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that contain a test item; columns stay as they are.
+
+    Documents are told apart by id and text, so missing and shared ids do no harm.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), items, error_share)
+    leaks = leaks.select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)

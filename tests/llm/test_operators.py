@@ -180,6 +180,15 @@ def test_leaks_with_edits_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs_of(spark, texts), items).collect()) == [0, 1, 2, 5]
 
 
+def test_leaks_go_whatever_their_ids(spark):
+    item = "which of these made up words is the longest one of all"
+    rows = [(None, "so " + item), (None, "clean"), (1, item + " or not"), (1, "also clean"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = [tuple(r) for r in decontamination.without_leaks(docs, items).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "clean"), (1, "also clean"), (2, None)], key=str)
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(8)
     prose = [" ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(60)) + "." for _ in range(200)]
