@@ -32,14 +32,22 @@ LEVEL = 3
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_urn(page_id: int) -> str:
-    """A record id that holds the page id: a version 8 UUID with its bits split around the marks."""
+def record_urn(page_id: int | None) -> str:
+    """A record id that holds the page id: a version 8 UUID with its bits split around the marks.
+
+    Without a page id it is a random UUID, which has version 4.
+    """
+    if page_id is None:
+        return f"<urn:uuid:{uuid.uuid4()}>"
     high, low = divmod(page_id & 0xFFFFFFFFFFFFFFFF, 1 << 32)
     return f"<urn:uuid:{uuid.UUID(int=high << 96 | 0x8 << 76 | 0x2 << 62 | low)}>"
 
 
-def page_of_urn(urn: str) -> int:
-    bits = uuid.UUID(urn.strip("<>")).int
+def page_of_urn(urn: str) -> int | None:
+    name = uuid.UUID(urn.strip("<>"))
+    if name.version == 4:
+        return None
+    bits = name.int
     page = bits >> 96 << 32 | bits & 0xFFFFFFFF
     return page - (1 << 64) if page >> 63 else page
 
@@ -48,7 +56,7 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def format_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def format_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One response record, or a revisit record without the payload if ``refers_to`` names another page.
 
     The HTTP header in front of the payload states its full length in both kinds.
@@ -134,11 +142,11 @@ def archive_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Of pages with equal payloads of at least
     ``least_bytes``, the one with the largest id is the response and the others revisit it; null html
-    is an empty payload. Pages without an id can't be referred to and are left out. Each task writes one
-    archive under a name of its own attempt and the result names only finished archives, so a task that
-    runs twice does no harm. ``folder`` must be shared by all executors.
+    is an empty payload. Pages without an id can't be referred to and are always responses. Each task
+    writes one archive under a name of its own attempt and the result names only finished archives, so a
+    task that runs twice does no harm. ``folder`` must be shared by all executors.
     """
-    rows = pages.where("page_id IS NOT NULL").select(
+    rows = pages.select(
         "page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
     digests = rows.select(F.sha1("payload").alias("digest"), "page_id", F.octet_length("payload").alias("size"))
     shared = (digests.where(F.col("size") >= least_bytes).groupBy("digest")

@@ -227,6 +227,17 @@ def test_archives_round_trip(spark):
     assert got[-2].refers_to == -1 and got[0].refers_to == 1
 
 
+def test_pages_without_ids_are_archived(spark):
+    rows = [(None, "http://x/1", "<p>a</p>"), (None, "http://x/2", "<p>a</p>"), (None, None, None),
+            (7, "http://x/7", "<p>a</p>"), (8, "http://x/8", "<p>a</p>"), (None, "http://x/3", "<p>b</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives = warc.archive_pages(pages, scratch_path(spark, "test-archives"))
+    archives = spark.createDataFrame(archives.collect(), archives.schema)
+    got = [(r.page_id, r.url, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archives(spark, archives).collect()]
+    want = [(page, url, 8 if page == 7 else None, None if page == 7 else (html or "").encode()) for page, url, html in rows]
+    assert sorted(got, key=str) == sorted(((p, u, r, d and bytes(d)) for p, u, r, d in want), key=str)
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
