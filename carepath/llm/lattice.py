@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carepath.llm.components import connected_components, unite
 from carepath.llm.tables import grouped, shuffle_partitions, written
 
-TABLES = 6  # independent projections
+TABLES = 16  # independent projections; so many that pairs just above the least cosine meet, too
 VISITS = 4  # neighbouring cells that a vector visits in each table
 FINENESS = 0.7  # cells per unit of length after projection; finer cells hold fewer strangers
 HOT_CELL = 4096  # members of a cell that are compared in one piece of work

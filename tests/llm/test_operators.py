@@ -158,6 +158,20 @@ def test_near_vectors_equal_brute_force(spark, hot):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_vectors_near_the_limit_are_linked(spark):
+    rng = np.random.default_rng(13)
+    a, b = rng.normal(size=(2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = np.linspace(0.9001, 0.93, len(a))[:, None]
+    x = np.concatenate([a, cosine * a + np.sqrt(1 - cosine ** 2) * b])
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.near_vectors(table).collect()}
+    near = x @ x.T >= 0.9
+    assert [got[i] for i in range(len(x))] == [(n - 1, i % len(a)) for i, n in enumerate(near.sum(1).tolist())]
+
+
 def test_shards_are_even_and_whole(spark):
     rng = random.Random(6)
     texts = ODD_TEXTS[:9] + ["".join(rng.choices("abc ", k=rng.randint(0, 400))) for _ in range(3000)] + ["hot text"] * 1500
