@@ -133,11 +133,14 @@ class SpecialSplitter:
 class WordMemory:
     """Values of the space-separated parts of texts, worked out once per task and distinct part.
 
-    A word never reaches over a space that follows another character, so a text without double
-    spaces can be handled part by part. ``find`` cuts a part into words, and ``value`` turns the
+    A word never reaches over a space between two characters that are not white space, so a text can
+    be cut there and handled part by part. ``find`` cuts a part into words, and ``value`` turns the
     words of each new part into what is remembered. The memory starts anew beyond ``most`` parts.
     """
 
+    _blank_beside = regex.compile(r" \s|\s ")
+    _cut = regex.compile(r"(?<=\S) (?=\S)")
+
     def __init__(self, find, value, most: int = 500_000):
         self.find, self.value, self.most = find, value, most
         self.known: dict = {}
@@ -146,14 +149,13 @@ class WordMemory:
         """For every text the remembered values of its parts, in order."""
         if len(self.known) > self.most:
             self.known = {}
-        parts = [[(text,)] if "  " in text else self._parts(text) for text in texts]
+        parts = [self._parts(text) for text in texts]
         new = list(set().union(*parts).difference(self.known))
         words = [self.find(part[0] if isinstance(part, tuple) else " " + part) for part in new]
         self.known.update(zip(new, self.value(words)))
         return [map(self.known.__getitem__, p) for p in parts]
 
-    @staticmethod
-    def _parts(text: str) -> list:
-        parts = text.split(" ")
+    def _parts(self, text: str) -> list:
+        parts = self._cut.split(text) if self._blank_beside.search(text) else text.split(" ")
         parts[0] = (parts[0],)  # the only part without a space before it
         return parts

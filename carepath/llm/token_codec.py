@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from carepath.llm.bpe import BpeModel, SpecialSplitter, WordMemory
-from carepath.llm.tables import text_chunks
+from carepath.llm.tables import text_chunks, whole_text
 
 # How byte-level vocabularies of this family cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -49,23 +49,22 @@ def encode_texts(docs: DataFrame, tokenizer: str, carry: list[str], text_col: st
 
     ``tokenizer`` is the path of a byte-level BPE file, which the driver reads and sends to the tasks
     (its size is that of the vocabulary). Null and empty texts have no ids. Special strings of the
-    vocabulary inside a text become their special ids.
+    vocabulary inside a text become their special ids. ``carry`` has no column ``ids``.
     """
     model = docs.sparkSession.sparkContext.broadcast(vars(BpeModel.from_file(tokenizer)))
     schema = docs.select(*carry).schema.add("ids", ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(BpeModel(**model.value))
-        for part in text_chunks(batches, "_text"):
-            ids = encoder.encode(part.column("_text").to_pylist())
+        for part in text_chunks(batches):
+            ids = encoder.encode(part.column("text").to_pylist())
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in carry),
+                [*part.column("carried").flatten(),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
                 names=[*carry, "ids"])
 
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text")
-    return docs.select(*carry, text).mapInArrow(encode, schema)
+    return docs.select(F.struct(*carry).alias("carried"), whole_text(text_col).alias("text")).mapInArrow(encode, schema)
 
 
 def decode_ids(tokens: DataFrame, tokenizer: str, carry: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.llm.bpe import BpeModel, SpecialSplitter, WordMemory
-from carepath.llm.tables import text_chunks
+from carepath.llm.tables import text_chunks, whole_text
 
 # Words of a lower-cased text; white space separates them and belongs to none.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -66,7 +66,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, carry: list[str], text_col: st
 
     ``tokenizer`` is the path of a lower-casing BPE file with word ends; the driver reads it and sends
     the tables to the tasks. Null and empty texts have no tokens; a special string inside a text is
-    one token.
+    one token. ``carry`` has no column ``n_tokens``. Case and composition follow Python's Unicode
+    version: a character newer than it, or changed since, can count otherwise than in a library built
+    with another version.
     """
     model = BpeModel.from_file(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((vars(model), whole_tokens(model)))
@@ -75,10 +77,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, carry: list[str], text_col: st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields, whole = shared.value
         counter = Counter(BpeModel(**fields), whole)
-        for part in text_chunks(batches, "_text"):
-            counts = counter.count(part.column("_text").to_pylist())
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in carry), pa.array(counts, pa.int64())],
+        for part in text_chunks(batches):
+            counts = counter.count(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([*part.column("carried").flatten(), pa.array(counts, pa.int64())],
                                              names=[*carry, "n_tokens"])
 
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text")
-    return docs.select(*carry, text).mapInArrow(count, schema)
+    return docs.select(F.struct(*carry).alias("carried"), whole_text(text_col).alias("text")).mapInArrow(count, schema)
