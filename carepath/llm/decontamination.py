@@ -95,6 +95,12 @@ def split_item(text: str, edits: int) -> list[tuple[int, int, list[Part]]]:
     return found
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether the part of ``text`` neither starts nor ends inside a word."""
+    return not (text[max(start - 1, 0):start].isalnum() and text[start].isalnum()
+                or text[end:end + 1].isalnum() and text[end - 1].isalnum())
+
+
 class ItemSearch:
     """All pieces of a block of test items in one automaton."""
 
@@ -116,7 +122,7 @@ class ItemSearch:
             return found
         for last, where in self.pieces.iter(text):
             for item, end, parts in where:
-                if item in found:
+                if item in found or not parts and not stands_alone(text, last + 1 - end, last + 1):
                     continue
                 edits = 0
                 for part in parts:
@@ -147,7 +153,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Case and white space
     don't count. An item is found if at most ``error_share`` of its characters are edited; ``edits`` is
-    their number at the first place found. Items and documents that are null or blank match nothing. Items are searched
+    their number at the first place found. Items too short for an edit must not start or end inside a
+    word, so that ``not`` is not found in ``nothing``. Items and documents that are null or blank match nothing. Items are searched
     in blocks of bounded size, each against all documents; repeated documents give repeated rows.
     """
     schema = "doc_id long, item_id long, edits int"

@@ -132,8 +132,12 @@ def read_archive(source: BinaryIO) -> Iterator[bytes]:
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of an archive folder, local or remote."""
-    return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+    """The file system and path of an archive folder: a local path, or a ``file``, ``hdfs``, ``s3``, ``s3a``,
+    ``s3n``, ``gs`` or ``abfss`` address."""
+    if ":/" not in uri:
+        uri = f"file://{uri}"
+    # Spark's names of S3 stores, which the Arrow file systems know under one name.
+    return fs.FileSystem.from_uri("s3" + uri[3:] if uri.startswith(("s3a:", "s3n:")) else uri)
 
 
 def archive_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
@@ -142,7 +146,7 @@ def archive_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Of pages with equal payloads of at least
     ``least_bytes``, the one with the largest id is the response and the others revisit it; null html
-    is an empty payload. Pages without an id can't be referred to and are always responses. Each task
+    is an empty payload. Ids are unique; a repeated row gives a repeated record. Pages without an id can't be referred to and are always responses. Each task
     writes one archive under a name of its own attempt and the result names only finished archives, so a
     task that runs twice does no harm. ``folder`` must be shared by all executors.
     """
