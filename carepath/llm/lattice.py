@@ -1,13 +1,18 @@
 """Embedding near-copies by E8 lattice hashing.
 
-In each table a random projection takes a vector to eight dimensions, where the nearest point of the
-E8 lattice names its cell. Every vector also visits the neighbouring cells closest to it. Vectors that
-meet in a cell are compared by cosine in double precision, so that only true links count.
+In each table random projections take a vector to a few points of eight dimensions, and the nearest
+points of the E8 lattice together name its cell. Every vector also visits the neighbouring cells closest
+to it. Vectors that meet in a cell are compared by cosine in double precision, so that only true links
+count. A cell is named by more points the more vectors there are, which keeps it small, and so many
+tables are used that vectors just above the least cosine still meet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 from itertools import combinations, product
 
 import numpy as np
@@ -19,13 +24,15 @@ from pyspark.sql import functions as F
 from carepath.llm.components import connected_components, unite
 from carepath.llm.tables import grouped, shuffle_partitions, written
 
-TABLES = 16  # independent projections; so many that pairs just above the least cosine meet, too
 VISITS = 4  # neighbouring cells that a vector visits in each table
-FINENESS = 0.7  # cells per unit of length after projection; finer cells hold fewer strangers
+MISSED = 3e-5  # share of pairs at the least cosine that may meet in no table
 HOT_CELL = 4096  # members of a cell that are compared in one piece of work
+# Rough microseconds to send one visit of a cell, to fetch its vector, and to compare two vectors.
+_SEND, _FETCH, _COMPARE = 2.0, 5.0, 0.1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+@cache
 def lattice_roots() -> np.ndarray:
     """The 240 shortest vectors of E8, which lead to a point's neighbours."""
     pairs = [(i, j, a, b) for i, j in combinations(range(8), 2) for a, b in product((1.0, -1.0), repeat=2)]
@@ -52,34 +59,119 @@ def nearest_point(x: np.ndarray) -> np.ndarray:
     return np.where((np.square(x - a).sum(1) <= np.square(x - b).sum(1))[:, None], a, b)
 
 
-def cells(unit: np.ndarray, tables: int, visits: int, fineness: float) -> np.ndarray:
-    """Cell keys of each unit vector: per table its own cell and then the visited ones."""
-    roots = lattice_roots()
-    keys = np.zeros((len(unit), tables, 1 + visits), np.uint64)
-    for t in range(tables):
-        # Projections depend only on the table and the length of the vectors.
-        x = unit @ np.random.default_rng((t, unit.shape[1])).normal(size=(unit.shape[1], 8)) * fineness
-        x = np.round(x, 9)  # the same cell whatever rows are projected together
-        home = nearest_point(x)
-        closest = np.argsort(-(x - home) @ roots.T, axis=1, kind="stable")[:, :visits]
-        points = np.concatenate([home[:, None], home[:, None] + roots[closest]], axis=1)
-        key = np.full(points.shape[:2], np.uint64(t * 1_000_003 + unit.shape[1]))
+def _largest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``count`` largest values of each row, and these values; it clears them in ``values``."""
+    rows = np.arange(len(values))
+    places, found = np.zeros((len(values), count), np.int64), np.zeros((len(values), count))
+    for i in range(count):
+        places[:, i] = values.argmax(1)
+        found[:, i] = values[rows, places[:, i]]
+        values[rows, places[:, i]] = -np.inf
+    return places, found
+
+
+@dataclass(frozen=True)
+class Index:
+    """Shape of the cells: lattice points that name one, tables, visited cells, and cells per unit of length."""
+
+    points: int
+    tables: int
+    visits: int
+    fineness: float
+
+
+def cell_keys(x: np.ndarray, visits: int) -> np.ndarray:
+    """The own cell and then the visited ones of each row of ``x`` (rows, points, 8).
+
+    A visited cell has one of the lattice points replaced by one of its closest neighbours.
+    """
+    rows, points, _ = x.shape
+    roots, own, names, gains = lattice_roots(), np.zeros(rows, np.uint64), [], []
+    for i in range(points):
+        home = nearest_point(x[:, i])
+        gain = (x[:, i] - home) @ roots.T
+        closest, most = _largest(gain, visits)
+        key = np.full((rows, 1 + visits), np.uint64(i + 1))
+        near = np.concatenate([home[:, None], home[:, None] + roots[closest]], axis=1)
         for axis in range(8):
-            key = (key ^ (2 * points[..., axis]).astype(np.int64).view(np.uint64)) * _MIX
+            key = (key ^ (2 * near[..., axis]).astype(np.int64).view(np.uint64)) * _MIX
             key ^= key >> np.uint64(31)
-        keys[:, t] = key
+        own += key[:, 0]
+        names.append(key[:, 1:] - key[:, :1])
+        gains.append(most)
+    best, _ = _largest(np.concatenate(gains, axis=1), visits)
+    return np.concatenate([own[:, None], own[:, None] + np.take_along_axis(np.concatenate(names, axis=1), best, 1)], axis=1)
+
+
+def cells(unit: np.ndarray, index: Index, first: int = 0, last: int | None = None) -> np.ndarray:
+    """Cell keys of each unit vector in the tables ``first`` to ``last`` (rows, tables, own and visited ones)."""
+    width, last = unit.shape[1], index.tables if last is None else min(last, index.tables)
+    keys = np.zeros((len(unit), last - first, 1 + index.visits), np.uint64)
+    for t in range(first, last):
+        # Projections depend only on the table and the length of the vectors.
+        sight = np.random.default_rng((t, width)).normal(size=(width, 8 * index.points)) * index.fineness
+        x = np.round(unit @ sight, 9)  # the same cell whatever rows are projected together
+        keys[:, t - first] = (cell_keys(x.reshape(-1, index.points, 8), index.visits) ^ np.uint64(t * 1_000_003 + width)) * _MIX
     return keys
 
 
-def _met_before(a: np.ndarray, b: np.ndarray, table: np.ndarray, way: np.ndarray) -> np.ndarray:
-    """Whether two vectors also meet earlier than in ``table`` and ``way``.
+@cache
+def _meeting_odds(points: int, visits: int, fineness: float, cosine: float) -> float:
+    """Chance that two vectors of the given cosine meet in one table.
+
+    After a random projection both are normally distributed with that correlation, whatever the data, so
+    drawn points tell the chance.
+    """
+    x, y = np.random.default_rng(0).normal(size=(2, 3000, points, 8))
+    y = cosine * x + math.sqrt(max(1 - cosine ** 2, 0)) * y
+    a, b = (cell_keys(z * fineness, visits) for z in (x, y))
+    return float(((a == b[:, :1]).any(1) | (b == a[:, :1]).any(1)).mean())
+
+
+@cache
+def _chance_odds(fineness: float) -> float:
+    """Chance that two unrelated vectors have the same lattice point."""
+    points = nearest_point(np.random.default_rng(0).normal(size=(30_000, 8)) * fineness)
+    _, sizes = np.unique(points, axis=0, return_counts=True)
+    return float((sizes * (sizes - 1.0)).sum() / (30_000 * 29_999.0))
+
+
+def choose_index(vectors: int, cosine: float, visits: int = VISITS, missed: float = MISSED) -> Index:
+    """The cheapest index for so many vectors that misses at most a share ``missed`` of the pairs at ``cosine``."""
+    best = None
+    for points, fineness in product((1, 2, 3, 4), (0.4, 0.5, 0.6, 0.7)):
+        meet = _meeting_odds(points, visits, fineness, cosine)
+        if not meet:
+            continue
+        tables = 1 if meet >= 1 else math.ceil(math.log(missed) / math.log(1 - meet))
+        owners = _chance_odds(fineness) ** points * vectors
+        cost = tables * ((1 + visits) * (_SEND + _FETCH * min(2 * owners, 1)) + (1 + 2 * visits) * owners * _COMPARE)
+        if best is None or cost < best[0]:
+            best = cost, Index(points, tables, visits, fineness)
+    return best[1]
+
+
+def _first_meetings(unit: np.ndarray, a: np.ndarray, b: np.ndarray, meeting: np.ndarray, index: Index) -> np.ndarray:
+    """Which pairs of rows ``a`` and ``b`` don't also meet earlier than in ``meeting``.
 
-    ``a`` and ``b`` hold the cells of both vectors, the one with the smaller id first. Ways, in order:
-    0 in their common own cell, 1 with b visiting a, 2 with a visiting b.
+    ``a`` has the smaller id. A meeting is three times its table plus its way: 0 in their common own cell,
+    1 with b visiting a, 2 with a visiting b. Close vectors meet soon, so few tables are looked at.
     """
-    ways = np.stack([a[:, :, 0] == b[:, :, 0],
-                     (b[:, :, 1:] == a[:, :, :1]).any(2), (a[:, :, 1:] == b[:, :, :1]).any(2)], axis=2)
-    return ways.reshape(len(a), -1).argmax(1) < 3 * table + way
+    left = np.arange(len(a))
+    new = np.zeros(len(a), bool)
+    for start in range(0, index.tables, 4):
+        both, place = np.unique(np.r_[a[left], b[left]], return_inverse=True)
+        keys = cells(unit[both], index, start, start + 4)
+        x, y = keys[place[:len(left)]], keys[place[len(left):]]
+        ways = np.stack([x[:, :, 0] == y[:, :, 0],
+                         (y[:, :, 1:] == x[:, :, :1]).any(2), (x[:, :, 1:] == y[:, :, :1]).any(2)], axis=2)
+        ways = ways.reshape(len(left), -1)
+        met = ways.any(1)
+        new[left[met]] = ways[met].argmax(1) + 3 * start == meeting[left[met]]
+        left = left[~met]
+        if not len(left):
+            break
+    return new
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -95,7 +187,7 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pc.equal(lengths, length))
 
 
-def _compare(rows: dict[str, np.ndarray], unit: np.ndarray, least: float, shape: tuple) -> Iterator[tuple]:
+def _compare(rows: dict[str, np.ndarray], unit: np.ndarray, least: float, index: Index) -> Iterator[tuple]:
     """Index pairs of rows that link in their cell and have not met before."""
     owners = np.flatnonzero(rows["visit"] == 0)
     for start in range(0, len(owners), 512):
@@ -109,26 +201,23 @@ def _compare(rows: dict[str, np.ndarray], unit: np.ndarray, least: float, shape:
         i, j = i[keep], j[keep]
         for at in range(0, len(i), 8192):
             p, q = i[at:at + 8192], j[at:at + 8192]
-            both, place = np.unique(np.r_[p, q], return_inverse=True)
-            keys = cells(unit[both], *shape)
-            first, second = keys[place[:len(p)]], keys[place[len(p):]]
             swap = node[p] > node[q]
-            low = np.where(swap[:, None, None], second, first)
-            high = np.where(swap[:, None, None], first, second)
             way = np.where(visit[q] == 0, 0, np.where(swap, 2, 1))
-            fresh = ~_met_before(low, high, rows["table"][p], way)
+            fresh = _first_meetings(unit, np.where(swap, q, p), np.where(swap, p, q), 3 * rows["table"][p] + way, index)
             yield p[fresh], q[fresh]
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = TABLES, visits: int = VISITS,
-                 fineness: float = FINENESS, hot_cell: int = HOT_CELL) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, index: Index | None = None,
+                 hot_cell: int = HOT_CELL) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Two rows link if their cosine is at least ``cosine``
     and they meet in a cell. ``n_links`` counts the linked other rows, ``component_id`` is the smallest
     id reachable over links and ``kept`` marks the row that has it. Vectors that are null, empty or zero
     or have null or non-finite components, and rows without an id, link with nothing; only vectors of
-    one length are compared. Equal vectors enter the index once with their number.
+    one length are compared. Equal vectors enter the index once with their number. ``index`` is chosen by
+    the number of different vectors if it is not given. Ids are unique; rows that share one are each counted
+    as a vector and each get their own result.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("v"))
@@ -138,12 +227,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = TABLES,
                        & F.exists("v", lambda c: c != 0), F.lit(False))
     nodes = written(rows.where(sound).groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("n")),
                     "vectors")
-    shape = (tables, visits, fineness)
+    index = index or choose_index(nodes.count(), cosine)
+    visits = index.visits
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _by_length(batch):
-                keys = cells(_unit(part.column("v")), *shape).reshape(part.num_rows, -1).view(np.int64)
+                keys = cells(_unit(part.column("v")), index).reshape(part.num_rows, -1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("node"), pa.array(list(keys), pa.list_(pa.int64()))], names=["node", "cells"])
 
@@ -162,12 +252,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = TABLES,
                    F.xxhash64("cell", F.least("lane", "other"), F.greatest("lane", "other")).alias("work")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for many in grouped(batches, "work", 1024):
+        for many in grouped(batches, "work", 256):
             for part in _by_length(many):
                 columns = {c: part.column(c).to_numpy() for c in part.schema.names if c != "v"}
                 node, n = columns["node"], columns["n"]
                 links, label = np.zeros(len(node), np.int64), np.arange(len(node))
-                for i, j in _compare(columns, _unit(part.column("v")), cosine, shape):
+                for i, j in _compare(columns, _unit(part.column("v")), cosine, index):
                     links += np.bincount(i, n[j], len(node)).astype(np.int64)
                     links += np.bincount(j, n[i], len(node)).astype(np.int64)
                     unite(label, i, j)
