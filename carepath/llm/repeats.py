@@ -7,7 +7,8 @@ with one anchor form a segment. Equal windows have equal anchors, so only segmen
 again can matter. These are sorted in runs, sent front-coded (shared prefix length and rest) to the
 part of the order they belong to, and merged there by a loser tree that never compares known prefixes
 again. Equal segments then lie side by side; segments that share only an anchor are compared window by
-window.
+window. In a periodic stretch, as in a long line of one character, all windows after the first period
+repeat the bytes just before them, so they are settled where they are found and never sent.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ SIDE = (LENGTH - GRAM) // 2  # a window reaches over its anchor by this many byt
 PIECE = 1 << 18  # window starts handled in one numpy pass
 RUN_SEGMENTS = 100_000
 HOT_ANCHOR = 100_000  # anchors with more segments are told apart by what stands beside them
+SAMPLED_SHARE = 0.02  # of the texts, to learn which anchors are frequent before all are counted
+MOST_FREQUENT = 2000  # so many anchors at most are known as frequent; each other one has a small share
+LONGEST_SPAN = 32_000  # longer periodic stretches travel as several spans
+_SETTLED = 1 << 62  # marks a place that is a certain repeat; it holds start and size only
 _BASE = 0xD1342543DE82EF95
 _PLACE = (1 << 20) - 1
 
@@ -55,10 +60,11 @@ def _rolling_hash(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def find_segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, start, size and anchor offset of every segment.
+    """Anchor hash, start, size and anchor offset of every segment; the offset is -1 for periodic ones.
 
     ``data`` holds texts one after another; ``ends`` is for every position the end of its text. There
-    are fewer positions than an anchor's place can number.
+    are fewer positions than an anchor's place can number. All windows of a periodic segment also start
+    a little earlier in the text.
     """
     count = len(data) - LENGTH + 1
     if count <= 0:
@@ -75,7 +81,40 @@ def find_segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     real = anchor[first] >= 0
     first, last = first[real], last[real]
     at = anchor[first]
-    return hashes[at].view(np.int64), first, last - first + LENGTH, at - first
+    gram, size = hashes[at].view(np.int64), last - first + LENGTH
+    return gram, first, size, np.where(_periodic(data, ends, gram, first, size, at), -1, at - first)
+
+
+def _periodic(data: np.ndarray, ends: np.ndarray, gram: np.ndarray, first: np.ndarray, size: np.ndarray,
+              at: np.ndarray) -> np.ndarray:
+    """Whether each segment equals the bytes of its text that lie one anchor distance before it."""
+    found = np.zeros(len(first), bool)
+    # Only in periodic text does the next segment follow at once with the same anchor string.
+    next_to = np.flatnonzero((np.diff(gram) == 0) & (np.diff(first) == size[:-1] - LENGTH + 1)) + 1
+    if not len(next_to):
+        return found
+    period = at[next_to] - at[next_to - 1]
+    texts = np.flatnonzero(np.r_[True, ends[1:] != ends[:-1]])
+    inside = first[next_to] - period >= texts[np.searchsorted(texts, first[next_to], side="right") - 1]
+    next_to, period = next_to[inside], period[inside]
+    for step in np.unique(period):
+        own = next_to[period == step]
+        same = np.r_[0, np.cumsum(data[step:] == data[:-step])]
+        begin = first[own] - step
+        found[own] = same[begin + size[own]] - same[begin] == size[own]
+    return found
+
+
+def _joined(owner: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and place of the stretches that overlapping periodic segments form, in spans of bounded size."""
+    new = np.r_[True, (np.diff(owner) != 0) | (start[1:] > (start + size)[:-1])][:len(start)]
+    begin = start[new]
+    length = np.maximum.reduceat(start + size, np.flatnonzero(new)) - begin if len(start) else begin
+    pieces = -(-length // LONGEST_SPAN)
+    stretch = np.repeat(np.arange(len(begin)), pieces)
+    skip = (np.arange(len(stretch)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * LONGEST_SPAN
+    size = np.minimum(length[stretch] - skip, LONGEST_SPAN)
+    return owner[new][stretch], _SETTLED | (begin[stretch] + skip) << 16 | size
 
 
 def _pieces(texts: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -97,7 +136,10 @@ def _pieces(texts: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
 
 
 def text_segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, anchor hash and packed place (start, size, anchor offset) of all segments."""
+    """Text number, anchor hash and packed place (start, size, anchor offset) of all segments.
+
+    Periodic stretches come as settled places, each with a hash of its own.
+    """
     found = [(np.zeros(0, np.int64),) * 3]
     for held in _pieces(texts):
         sizes = np.array([len(part) for _, _, part in held])
@@ -106,7 +148,11 @@ def text_segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
                                               np.repeat(edges, sizes))
         owner = np.searchsorted(edges, first, side="right")
         start = first - (edges - sizes)[owner] + np.array([s for _, s, _ in held])[owner]
-        found.append((np.array([n for n, _, _ in held])[owner], gram, start << 16 | size << 8 | at))
+        owner, sent = np.array([n for n, _, _ in held])[owner], at >= 0
+        found.append((owner[sent], gram[sent], (start << 16 | size << 8 | at)[sent]))
+        if not sent.all():
+            owner, place = _joined(owner[~sent], start[~sent], size[~sent])
+            found.append((owner, (place.view(np.uint64) * np.uint64(_BASE)).view(np.int64), place))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -124,12 +170,12 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int,
 
     def compare(run: int, other: int, prefix: int) -> tuple[bool, int]:
         """Whether ``run`` comes first, and the prefix that both strings share."""
-        a, b = runs[run][0][place[run]], runs[other][0][place[other]]
+        a, b = runs[run][0][place[run]][prefix:], runs[other][0][place[other]][prefix:]
         if a == b:
-            return run < other, len(a)
+            return run < other, prefix + len(a)
         size = min(len(a), len(b))
-        gap = int.from_bytes(a[prefix:size]) ^ int.from_bytes(b[prefix:size])
-        return a < b, size - (gap.bit_length() + 7) // 8
+        gap = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
+        return a < b, prefix + size - (gap.bit_length() + 7) // 8
 
     def play(run: int, prefix: int, node: int) -> tuple[int, int]:
         other, theirs = losers[node], known[node]
@@ -344,13 +390,27 @@ def _keyed(docs: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
     return rows, rows.select("doc", "mark", "text").dropDuplicates(["doc", "mark"])
 
 
-def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
+def frequent_anchors(segments: DataFrame, share: float, hot_anchor: int) -> dict[int, bool]:
+    """The most frequent anchors of a sample, each with whether it has more than ``hot_anchor`` segments in all.
+
+    They only decide how segments travel, never whether they are compared. At most ``MOST_FREQUENT`` are
+    returned, whatever the size of the corpus.
+    """
+    counted = (segments.where(F.col("place") < _SETTLED).groupBy("gram").count().where("count >= 20")
+               .orderBy(F.desc("count"), "gram").limit(MOST_FREQUENT))
+    return {row["gram"]: row["count"] > share * hot_anchor for row in counted.collect()}
+
+
+def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR, share: float = SAMPLED_SHARE) -> DataFrame:
     """Spans ``start``, ``size`` of the texts ``doc``, ``mark`` that repeat earlier bytes; they may overlap.
 
     ``docs`` has ``doc``, ``mark`` and ``text`` (binary), and each text once. The join that fetches the texts of the segments
-    keeps all columns, so that a caller who joins ``docs`` by the same keys uses the same exchange.
+    keeps all columns, so that a caller who joins ``docs`` by the same keys uses the same exchange. An
+    anchor that is frequent in a sample of ``share`` of the texts surely occurs again, so its segments
+    need no counting and are not gathered by anchor.
     """
-    parts = shuffle_partitions(docs.sparkSession)
+    spark = docs.sparkSession
+    parts = shuffle_partitions(spark)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -371,7 +431,15 @@ def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
         for batch in text_chunks(batches):
             for row in batch.select(["doc", "mark", "text", "hits"]).to_pylist():
                 text, doc, mark = row["text"], row["doc"], row["mark"]
+                settled = [place ^ _SETTLED for place in row["hits"] if place >= _SETTLED]
+                if settled:
+                    slot = crc32(b"%d %d" % (doc, mark)) % parts
+                    own = np.full(len(settled), doc), np.full(len(settled), mark)
+                    yield pa.RecordBatch.from_pylist([_row(slot, b"", [place & 0xFFFF for place in settled], [], *own,
+                                                           np.array(settled) >> 16)], schema)
                 for place in row["hits"]:
+                    if place >= _SETTLED:
+                        continue
                     hot, place = place < 0, place if place >= 0 else ~place
                     start, size, at = place >> 16, place >> 8 & 255, place & 255
                     segment = text[start:start + size]
@@ -384,9 +452,9 @@ def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
                         slots.append(slot)
                         keys.append(key)
                         places.append((doc, mark, start))
-            if len(keys) >= RUN_SEGMENTS:
-                yield flush()
-                slots, keys, places = [], [], []
+                    if len(keys) >= RUN_SEGMENTS:
+                        yield flush()
+                        slots, keys, places = [], [], []
         if keys:
             yield flush()
 
@@ -402,11 +470,29 @@ def repeated_spans(docs: DataFrame, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
         for part in list(held):
             yield from _merge_part(held.pop(part))
 
-    segments = docs.select("doc", "mark", "text").mapInArrow(sample, "doc long, mark long, gram long, place long")
-    again = (segments.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
+    kind = "doc long, mark long, gram long, place long"
+    texts = docs.select("doc", "mark", "text")
+    known = frequent_anchors(texts.sample(share, seed=0).mapInArrow(sample, kind), share, hot_anchor)
+    shared = spark.sparkContext.broadcast((np.array(sorted(known), np.int64), np.array([known[g] for g in sorted(known)], bool)))
+
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Segments with ``sure`` for those that need no counting; these are dealt out by their place instead."""
+        grams, hot = shared.value
+        for batch in sample(batches):
+            gram, place = batch.column("gram").to_numpy(), batch.column("place").to_numpy()
+            at = np.minimum(np.searchsorted(grams, gram), max(len(grams) - 1, 0))
+            sure = grams[at] == gram if len(grams) else np.zeros(len(gram), bool)
+            own = batch.column("doc").to_numpy() * 0x9E3779B1 + place
+            place = np.where(sure & hot[at], ~place, place) if len(grams) else place
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("mark"), pa.array(np.where(sure, own, gram)), pa.array(place),
+                 pa.array(sure | (place >= _SETTLED))], names=["doc", "mark", "gram", "place", "sure"])
+
+    segments = texts.mapInArrow(routed, kind + ", sure boolean")
+    again = (segments.withColumn("n", F.count_if(~F.col("sure")).over(Window.partitionBy("gram"))).where("sure OR n > 1")
              .groupBy("doc", "mark")
-             .agg(F.collect_list(F.when(F.col("n") > hot_anchor, F.bitwise_not("place")).otherwise(F.col("place")))
-                  .alias("hits")))
+             .agg(F.collect_list(F.when(~F.col("sure") & (F.col("n") > hot_anchor), F.bitwise_not("place"))
+                                 .otherwise(F.col("place"))).alias("hits")))
     found = docs.join(again.hint("shuffle_hash"), ["doc", "mark"])
     return found.mapInArrow(runs, _ROW).repartition(parts, "part").mapInArrow(merge, _SPAN)
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from carepath.llm import decontamination, lattice, quality, repeats, sharding, simhash, token_codec, token_counts, url_filter, warc
+from carepath.llm.bpe import BpeModel
 from carepath.llm.components import connected_components
 from carepath.session import scratch_path
 
@@ -69,7 +70,7 @@ def test_repeats_equal_brute_force(spark, monkeypatch, hot):
     texts = [None, "", "ab" * 400, "ab" * 300] + [
         "".join(rng.choice(passages)[rng.randint(0, 40):] + "".join(rng.choices("xyz ", k=rng.randint(0, 30)))
                 for _ in range(rng.randint(1, 6))) for _ in range(150)]
-    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (hot,))
+    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (hot, 0.3))
     got = {r.doc_id: r for r in repeats.without_repeats(docs_of(spark, texts), ["doc_id"]).collect()}
     want = without_repeats_by_hand([(t or "").encode() for t in texts])
     assert [bytes(got[i].kept) for i in range(len(texts))] == want
@@ -270,3 +271,57 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     rows = out.select("doc_id", "round_trip").collect()
     assert all(r.round_trip for r in rows) and 600 < len(rows) < 1000
     assert len({r.doc_id for r in rows}) == len(rows)
+
+
+def test_lattice_cells_grow_finer_with_the_table():
+    def share(vectors):
+        index = lattice.choose_index(vectors, 0.9)
+        return index.tables * lattice._chance_odds(index.fineness) ** index.points
+
+    shares = [share(n) for n in (10_000, 100_000, 1_000_000, 100_000_000)]
+    assert all(b < a / 5 for a, b in zip(shares, shares[1:])), shares
+
+
+def test_mixed_white_space_is_encoded_as_the_library_does():
+    rng = random.Random(14)
+    parts = ["word", "a", " ", " ", "\xa0", "\t", "\n", "　", "\x85", "é", "9", ".", "'s"]
+    texts = ["word \xa0 \xa0 word"] + ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(40_000)]
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    encoder = token_codec.Encoder(BpeModel.from_file(tokenizer("byte_bpe_50k.json")))
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [
+        e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_periodic_texts_are_settled_without_segments():
+    for text in (b"=" * 5_000_000, b"abcabd " * 300_000):
+        _, _, places = repeats.text_segments([text])
+        assert len(places) < 300
+        settled = places[places >= repeats._SETTLED] ^ repeats._SETTLED
+        assert len(text) - 300 < len(set().union(*(range(p >> 16, (p >> 16) + (p & 0xFFFF)) for p in settled.tolist())))
+
+
+@pytest.mark.parametrize("share", [0.02, 0.9])
+def test_repeats_in_periodic_and_frequent_passages_equal_brute_force(spark, monkeypatch, share):
+    rng = random.Random(15)
+    passages = ["".join(rng.choices("abcdé fgh", k=rng.randint(60, 260))) for _ in range(12)]
+    passages += ["=" * 400, "ab" * 300, "- - " * 90, "xyzzy" * 100, "a" * 99, "=" * 101]
+    texts = ["".join(rng.choice(passages)[rng.randint(0, 40):] + "".join(rng.choices("xyz =ab", k=rng.randint(0, 30)))
+                     for _ in range(rng.randint(1, 6))) for _ in range(600)]
+    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (repeats.HOT_ANCHOR, share))
+    got = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs_of(spark, texts), ["doc_id"]).collect()}
+    assert [got[i] for i in range(len(texts))] == without_repeats_by_hand([t.encode() for t in texts])
+
+
+def test_short_items_are_not_found_inside_words(spark):
+    texts = ["cannot or nothing", "it is not so", "Not!", "(not)", "knot", "not"]
+    items = spark.createDataFrame([(1, "not")], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs_of(spark, texts), items).collect()) == [1, 2, 3, 5]
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_archive_folders_may_use_any_name_of_s3(monkeypatch, scheme):
+    asked = []
+    monkeypatch.setattr(warc, "fs", type("Stores", (), {"FileSystem": type("Store", (), {"from_uri": asked.append})}))
+    warc.open_store(f"{scheme}://bucket/folder")
+    warc.open_store("/shared/folder")
+    assert asked == ["s3://bucket/folder", "file:///shared/folder"]
