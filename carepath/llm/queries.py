@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import decontamination, lattice, quality, repeats, sharding, simhash, token_codec, token_counts, url_filter, warc
+from carepath.llm import (centroids, decontamination, lattice, quality, repeats, sharding, simhash, token_codec, token_counts,
+                          token_files, url_filter, warc)
 from carepath.llm.tables import read_table, whole_text, written
 from carepath.session import scratch_path
 
@@ -102,3 +103,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.without_repeats(docs, ["doc_id"]).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed",
         "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files in the shared work folder and list what they hold.
+
+    ``start`` is a document's place in the whole row of ids. Each document ends with the id 1.
+    """
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    files = written(token_files.write_token_files(docs, tokenizer_path("word_bpe_49k.json"),
+                                                  scratch_path(spark, "token-ids"), end_id=1), "token-file-list")
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding among forty, with its distance to the centroid."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), length=64)
