@@ -8,7 +8,7 @@ pair's occurrences; words without a known pair are finished.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,6 +108,14 @@ class BpeModel:
             counts += np.bincount(word, minlength=len(words))
         return symbols.astype(np.int32), counts
 
+    def encode_words(self, parts: list[list[str]]) -> Iterator[bytes]:
+        """The ids of each list of words as bytes; every distinct word is merged once."""
+        words = list(set().union(*parts))
+        ids, counts = self.merge([w.encode() for w in words])
+        flat, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+        found = {w: flat[a:b] for w, a, b in zip(words, [0, *ends], ends)}
+        return (b"".join(map(found.__getitem__, part)) for part in parts)
+
 
 class SpecialSplitter:
     """Cuts a text at the special strings of a vocabulary."""
@@ -138,24 +146,36 @@ class WordMemory:
     words of each new part into what is remembered. The memory starts anew beyond ``most`` parts.
     """
 
-    _blank_beside = regex.compile(r" \s|\s ")
     _cut = regex.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, find, value, most: int = 500_000):
         self.find, self.value, self.most = find, value, most
         self.known: dict = {}
+        self.blank: set = set()  # parts that are empty or have white space at an end
 
     def look_up(self, texts: list[str]) -> list[Iterable]:
         """For every text the remembered values of its parts, in order."""
         if len(self.known) > self.most:
-            self.known = {}
-        parts = [self._parts(text) for text in texts]
-        new = list(set().union(*parts).difference(self.known))
-        words = [self.find(part[0] if isinstance(part, tuple) else " " + part) for part in new]
-        self.known.update(zip(new, self.value(words)))
+            self.known, self.blank = {}, set()
+        parts = [self._first_apart(text.split(" ")) for text in texts]
+        new = set().union(*parts).difference(self.known)
+        self.blank.update(filter(self._has_blank_end, new))
+        uneven = [i for i, part in enumerate(parts) if not self.blank.isdisjoint(part)] if self.blank else []
+        for i in uneven:
+            parts[i] = self._first_apart(self._cut.split(texts[i]))
+        more = set().union(*(parts[i] for i in uneven)).difference(self.known)
+        self.blank.update(filter(self._has_blank_end, more))
+        new = list(new | more)
+        self.known.update(zip(new, self.value([
+            self.find(part[0] if isinstance(part, tuple) else " " + part) for part in new])))
         return [map(self.known.__getitem__, p) for p in parts]
 
-    def _parts(self, text: str) -> list:
-        parts = self._cut.split(text) if self._blank_beside.search(text) else text.split(" ")
+    @staticmethod
+    def _has_blank_end(part: str | tuple[str]) -> bool:
+        text = part if isinstance(part, str) else part[0]
+        return not text or text[0].isspace() or text[-1].isspace()
+
+    @staticmethod
+    def _first_apart(parts: list) -> list:
         parts[0] = (parts[0],)  # the only part without a space before it
         return parts

@@ -25,14 +25,7 @@ class Encoder:
     def __init__(self, model: BpeModel):
         self.model = model
         self.special = SpecialSplitter(model.special)
-        self.memory = WordMemory(regex.compile(WORDS).findall, self._ids)
-
-    def _ids(self, parts: list[list[str]]) -> Iterator[bytes]:
-        words = list(set().union(*parts))
-        ids, counts = self.model.merge([w.encode() for w in words])
-        flat, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
-        found = {w: flat[a:b] for w, a, b in zip(words, [0, *ends], ends)}
-        return (b"".join(map(found.__getitem__, part)) for part in parts)
+        self.memory = WordMemory(regex.compile(WORDS).findall, model.encode_words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of every text."""

@@ -19,7 +19,7 @@ from carepath.llm.bpe import BpeModel, SpecialSplitter, WordMemory
 from carepath.llm.tables import text_chunks, whole_text
 
 # Words of a lower-cased text; white space separates them and belongs to none.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
 def normalise(text: str) -> str:
@@ -29,6 +29,10 @@ def normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+def find_words(text: str) -> list[str]:
+    return WORDS.findall(normalise(text))
+
+
 def whole_tokens(model: BpeModel) -> frozenset[str]:
     """Vocabulary strings that, as a word of their own, encode as exactly one token."""
     ends = set(model.last.tolist()) | set(model.merged.tolist())
@@ -44,7 +48,7 @@ class Counter:
     def __init__(self, model: BpeModel, whole: frozenset[str]):
         self.model, self.whole = model, whole
         self.special = SpecialSplitter(model.special)
-        self.memory = WordMemory(regex.compile(WORDS).findall, self._counts)
+        self.memory = WordMemory(find_words, self._counts)
 
     def _counts(self, parts: list[list[str]]) -> Iterator[int]:
         rest = list(set().union(*parts).difference(self.whole))
@@ -56,7 +60,7 @@ class Counter:
         pieces, owners = self.special.split(texts)
         counts = [1] * len(pieces)
         plain = [i for i, (_, special) in enumerate(pieces) if not special]
-        for i, parts in zip(plain, self.memory.look_up([normalise(pieces[i][0]) for i in plain])):
+        for i, parts in zip(plain, self.memory.look_up([pieces[i][0] for i in plain])):
             counts[i] = sum(parts)
         return [sum(counts[a:b]) for a, b in owners]
 

@@ -9,6 +9,7 @@ table and decompresses only the documents it wants, while any Zstandard tool can
 from __future__ import annotations
 
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
@@ -23,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carepath.llm.bpe import WordMemory
+from carepath.llm.bpe import BpeModel, WordMemory
 from carepath.llm.tables import shuffle_partitions, text_chunks, whole_text
+from carepath.llm.token_counts import find_words
 from carepath.llm.warc import open_store
 
 SEEK_TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -37,17 +39,29 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("known", "<i8"), ("frame", "<i8"), ("s
 
 
 class LibraryEncoder:
-    """Encodes texts with the tokenizers library, every distinct part between spaces once per task."""
+    """Encodes texts as the tokenizers library does, every distinct part between spaces once per task.
 
-    def __init__(self, specification: str):
+    Parts in Latin letters, for which all versions of Unicode agree, are merged in bulk; the library itself
+    encodes all others and the vocabulary's special strings.
+    """
+
+    _plain = re.compile(r"[^<\u0250-\U0010ffff]*")
+
+    def __init__(self, specification: str, model: BpeModel):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
+        self.model = model
         self.library = Tokenizer.from_str(specification)
         self.library.no_truncation()
         self.library.no_padding()
         self.memory = WordMemory(str, self._ids)
 
     def _ids(self, parts: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch(parts, add_special_tokens=False))
+        plain = [part for part in parts if self._plain.fullmatch(part)]
+        found = dict(zip(plain, self.model.encode_words(list(map(find_words, plain)))))
+        rest = [part for part in parts if part not in found]
+        found.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in
+                     zip(rest, self.library.encode_batch(rest, add_special_tokens=False)))
+        return map(found.__getitem__, parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [b"".join(parts) for parts in self.memory.look_up(texts)]
@@ -122,7 +136,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                       text_col: str = "text") -> DataFrame:
     """Encode ``docs`` and write their token ids into the new ``folder``, in ascending order of ``doc_id``.
 
-    ``tokenizer`` is the path of a tokenizers file, which the driver reads. ``end_id`` is put after every
+    ``tokenizer`` is the path of a lower-casing BPE file with word ends, which the driver reads. ``end_id`` is put after every
     document. Null text counts as empty; documents without an id come first, and those that share one stand
     side by side in the order of their texts. Each part of the order becomes one file under a name of its
     own attempt. Returns ``part``, ``path``, ``documents`` and ``ids`` of the finished files, so write the
@@ -130,7 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
-        specification = spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast((file.read(), vars(BpeModel.from_file(tokenizer))))
     end = b"" if end_id is None else struct.pack("<I", end_id)
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
             .repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text"))
@@ -140,7 +154,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         first = next(parts, None)
         if first is None:
             return
-        context, encoder = TaskContext.get(), LibraryEncoder(specification.value)
+        context = TaskContext.get()
+        specification, fields = shared.value
+        encoder = LibraryEncoder(specification, BpeModel(**fields))
 
         def documents() -> Iterator[tuple[int | None, bytes]]:
             part = first
