@@ -108,13 +108,15 @@ class BpeModel:
             counts += np.bincount(word, minlength=len(words))
         return symbols.astype(np.int32), counts
 
-    def encode_words(self, parts: list[list[str]]) -> Iterator[bytes]:
-        """The ids of each list of words as bytes; every distinct word is merged once."""
-        words = list(set().union(*parts))
+    def encode_words(self, parts: list[list[str]], known: dict[str, bytes], most: int = 500_000) -> Iterator[bytes]:
+        """The ids of each list of words as bytes; words that are not ``known`` yet are merged and added to it."""
+        if len(known) > most:
+            known.clear()
+        words = list(set().union(*parts).difference(known))
         ids, counts = self.merge([w.encode() for w in words])
         flat, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
-        found = {w: flat[a:b] for w, a, b in zip(words, [0, *ends], ends)}
-        return (b"".join(map(found.__getitem__, part)) for part in parts)
+        known.update((w, flat[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+        return (b"".join(map(known.__getitem__, part)) for part in parts)
 
 
 class SpecialSplitter:

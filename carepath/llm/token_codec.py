@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -25,7 +26,7 @@ class Encoder:
     def __init__(self, model: BpeModel):
         self.model = model
         self.special = SpecialSplitter(model.special)
-        self.memory = WordMemory(regex.compile(WORDS).findall, model.encode_words)
+        self.memory = WordMemory(regex.compile(WORDS).findall, partial(model.encode_words, known={}))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of every text."""

@@ -50,6 +50,7 @@ class LibraryEncoder:
     def __init__(self, specification: str, model: BpeModel):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
         self.model = model
+        self.words: dict[str, bytes] = {}
         self.library = Tokenizer.from_str(specification)
         self.library.no_truncation()
         self.library.no_padding()
@@ -57,7 +58,7 @@ class LibraryEncoder:
 
     def _ids(self, parts: list[str]) -> Iterator[bytes]:
         plain = [part for part in parts if self._plain.fullmatch(part)]
-        found = dict(zip(plain, self.model.encode_words(list(map(find_words, plain)))))
+        found = dict(zip(plain, self.model.encode_words(list(map(find_words, plain)), self.words)))
         rest = [part for part in parts if part not in found]
         found.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in
                      zip(rest, self.library.encode_batch(rest, add_special_tokens=False)))
