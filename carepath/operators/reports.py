@@ -38,14 +38,18 @@ def with_patient(cohort_df: DataFrame, patients: DataFrame) -> DataFrame:
             .withColumn("age_band", age_band("anchor_age")))
 
 
+def subgroup_rows(cohort_df: DataFrame, patients: DataFrame, carry: list[str]) -> DataFrame:
+    """Every stay once per dimension (race, insurance, admission type, gender, age band and 'all', whose
+    value is NULL), with the ``carry`` columns."""
+    dims = [(d, F.col(d)) for d in ("race", "insurance", "admission_type", "gender", "age_band")]
+    rows = with_patient(cohort_df, patients).select(*carry, _stack([*dims, ("all", F.lit(None))]).alias("d"))
+    return rows.select("d.*", *carry)
+
+
 def readmission_rate_by_subgroup(cohort_df: DataFrame, patients: DataFrame) -> DataFrame:
     """Cohort size and 30-day readmission rate per value of race, insurance, admission type,
     gender and age band, plus an overall row ('all', NULL)."""
-    rows = with_patient(cohort_df, patients)
-    dims = [("race", F.col("race")), ("insurance", F.col("insurance")),
-            ("admission_type", F.col("admission_type")), ("gender", F.col("gender")),
-            ("age_band", F.col("age_band")), ("all", F.lit(None))]
-    exploded = rows.select("readmitted_30d", _stack(dims).alias("d")).select("d.*", "readmitted_30d")
+    exploded = subgroup_rows(cohort_df, patients, ["readmitted_30d"])
     return _with_rate(exploded.groupBy("dimension", "value").agg(*_rate_columns()))
 
 

@@ -204,11 +204,11 @@ def load_hosp_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # DuckDB statements of the same results, over views named like the tables.
 _RATE = "count(*) AS n_admissions, count(*) FILTER (WHERE readmitted_30d = 1) AS n_readmitted, " \
         "(count(*) FILTER (WHERE readmitted_30d = 1))::DOUBLE / count(*) AS rate"
-_AGE_BAND = ("CASE WHEN p.anchor_age <= 44 THEN '<45' WHEN p.anchor_age <= 64 THEN '45-64' "
+AGE_BAND = ("CASE WHEN p.anchor_age <= 44 THEN '<45' WHEN p.anchor_age <= 64 THEN '45-64' "
              "WHEN p.anchor_age <= 74 THEN '65-74' WHEN p.anchor_age >= 75 THEN '75+' END")
 
 READMISSION_RATE_BY_SUBGROUP_SQL = f"""
-WITH r AS (SELECT c.*, p.gender, {_AGE_BAND} AS age_band
+WITH r AS (SELECT c.*, p.gender, {AGE_BAND} AS age_band
            FROM {COHORT} c LEFT JOIN patients p ON c.subject_id = p.subject_id)
 SELECT 'race' AS dimension, race AS value, {_RATE} FROM r GROUP BY race
 UNION ALL SELECT 'insurance', insurance, {_RATE} FROM r GROUP BY insurance

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from carepath.plans import cohort, features
 
-TABLES = ["patients", "admissions", "diagnoses_icd", "labevents", "prescriptions", "gem",
+TABLES = ["patients", "admissions", "diagnoses_icd", "labevents", "lab_feed", "prescriptions", "gem",
           "comorbidity_map", "d_labitems", "d_icd_diagnoses"]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from carepath.plans import cohort, features, reports
+from carepath.plans import cohort, features, followup, reports
 from tests.helpers import assert_same_rows, data_dir, duck
 
 SKIP = {"load_hosp_tables"}  # writes files; covered in test_sources
@@ -13,7 +13,7 @@ SKIP = {"load_hosp_tables"}  # writes files; covered in test_sources
 
 def _pairs():
     out = []
-    for module in (cohort, features, reports):
+    for module in (cohort, features, followup, reports):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
