@@ -26,3 +26,15 @@ def month_bucket(ts) -> Column:
     """Months since year 0 of a timestamp: a coarse, order-preserving bucket of time."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return (F.year(t) * 12 + F.month(t) - 1).cast("int")
+
+
+def to_micros(ts) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, whatever the session's zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), t)
+
+
+def from_micros(micros: str) -> Column:
+    """The timestamp without time zone that lies so many microseconds after 1970."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + "
+                  f"make_dt_interval(0, 0, 0, CAST(CAST({micros} AS DECIMAL(20, 0)) / 1000000 AS DECIMAL(18, 6)))")
