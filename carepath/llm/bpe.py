@@ -116,7 +116,7 @@ class BpeModel:
         ids, counts = self.merge([w.encode() for w in words])
         flat, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
         known.update((w, flat[a:b]) for w, a, b in zip(words, [0, *ends], ends))
-        return (b"".join(map(known.__getitem__, part)) for part in parts)
+        return (known[part[0]] if len(part) == 1 else b"".join(map(known.__getitem__, part)) for part in parts)
 
 
 class SpecialSplitter:
@@ -175,7 +175,7 @@ class WordMemory:
     @staticmethod
     def _has_blank_end(part: str | tuple[str]) -> bool:
         text = part if isinstance(part, str) else part[0]
-        return not text or text[0].isspace() or text[-1].isspace()
+        return not text or text.strip() != text
 
     @staticmethod
     def _first_apart(parts: list) -> list:

@@ -30,7 +30,8 @@ def normalise(text: str) -> str:
 
 
 def find_words(text: str) -> list[str]:
-    return WORDS.findall(normalise(text))
+    word = normalise(text).lstrip(" ")
+    return [word] if word.isalpha() else WORDS.findall(word)
 
 
 def whole_tokens(model: BpeModel) -> frozenset[str]:

@@ -13,6 +13,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import BinaryIO
 
 import numpy as np
@@ -48,16 +49,23 @@ class LibraryEncoder:
     _plain = re.compile(r"[^<\u0250-\U0010ffff]*")
 
     def __init__(self, specification: str, model: BpeModel):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
-        self.model = model
+        self.specification, self.model = specification, model
         self.words: dict[str, bytes] = {}
-        self.library = Tokenizer.from_str(specification)
-        self.library.no_truncation()
-        self.library.no_padding()
         self.memory = WordMemory(str, self._ids)
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """Loaded only by tasks that need it, as that takes as long as encoding some megabytes."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
+        library = Tokenizer.from_str(self.specification)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def _ids(self, parts: list[str]) -> Iterator[bytes]:
-        plain = [part for part in parts if self._plain.fullmatch(part)]
+        plain = list(filter(self._plain.fullmatch, parts))
+        if len(plain) == len(parts):
+            return self.model.encode_words(list(map(find_words, parts)), self.words)
         found = dict(zip(plain, self.model.encode_words(list(map(find_words, plain)), self.words)))
         rest = [part for part in parts if part not in found]
         found.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in
