@@ -14,12 +14,10 @@ def followed_stays(cohort_df: DataFrame, patients: DataFrame, admissions: DataFr
 
     A stay without a return was followed until the patient's death or the latest admission in the data.
     """
-    # A single row: the day on which the data end.
-    end = admissions.agg(F.to_date(F.max("admittime")).alias("data_end"))
-    rows = (cohort_df.where("dischtime IS NOT NULL").join(patients.select("subject_id", "dod"), "subject_id", "left")
-            .crossJoin(F.broadcast(end)))
+    data_end = F.lit(admissions.agg(F.to_date(F.max("admittime"))).first()[0]).cast("date")
+    rows = cohort_df.where("dischtime IS NOT NULL").join(patients.select("subject_id", "dod"), "subject_id", "left")
     returned = F.col("next_admittime").isNotNull()
-    followed = F.datediff(F.least("dod", "data_end"), F.to_date("dischtime")).cast("long")
+    followed = F.datediff(F.least("dod", data_end), F.to_date("dischtime")).cast("long")
     day = F.when(returned, calendar_days("dischtime", "next_admittime")).otherwise(followed)
     return rows.select(*cohort_df.columns, returned.alias("returned"), F.greatest(day, F.lit(0).cast("long")).alias("day"))
 

@@ -184,3 +184,11 @@ def test_features_when_no_code_translates(spark, coh, t):
     assert f.columns == features.feature_columns(golden.CATEGORIES)
     rows = f.collect()
     assert len(rows) == 8 and all(r["elix_chf"] is None for r in rows)
+
+
+def test_flow_counts(spark):
+    t = golden.tables(spark)
+    rows = {r.step: r.n for r in C.cohort_flow_counts(t["admissions"], t["diagnoses_icd"]).collect()}
+    # Stays 202 and 501 have no diabetes code, 204 and 601 count as deaths, 401 ended in a hospice.
+    assert rows == {"all_admissions": 13, "diabetic": 11, "excluded_death": 2, "excluded_location": 1, "cohort": 8,
+                    "readmitted_30d": 3}
