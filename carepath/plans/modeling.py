@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.concepts import age_band
-from carepath.models import calibration, encoding, explain, metrics, splits, training, tree_shapley
+from carepath.models import calibration, encoding, explain, intervals, metrics, slices, splits, training, tree_shapley
 from carepath.operators import labs, reports, utilization
 from carepath.operators.features import extend_features
 from carepath.plans import features as fp
@@ -247,17 +247,22 @@ def tree_shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _by_subgroup(p: Prepared, scores: DataFrame) -> DataFrame:
-    """One row per score and dimension (race, gender, age band and all) with the stay's value."""
+def _back(c: str) -> Column:
+    """A category as stored: the encoding replaced NULL with a marker."""
+    return F.when(F.col(c) == "(missing)", None).otherwise(F.col(c))
+
+
+def _by_subgroup(p: Prepared, scores: DataFrame, *more: str) -> DataFrame:
+    """One row per score and dimension (race, gender, age band and all) with the stay's value.
+
+    Further columns of ``scores`` to keep are named in ``more``.
+    """
     attrs = p.rows.select("hadm_id", "race", "gender", F.col("anchor_age"))
-    # The encoding replaced NULL categories with a marker; report them as NULL again.
-    def back(c):
-        return F.when(F.col(c) == "(missing)", None).otherwise(F.col(c))
-    kept = [c for c in ("model", "method", "probability", "readmitted_30d") if c in scores.columns]
+    kept = [c for c in ("model", "method", "probability", "readmitted_30d", *more) if c in scores.columns]
     return scores.join(attrs, "hadm_id").select(
         *kept, F.explode(F.array(
-            F.struct(F.lit("race").alias("dimension"), back("race").alias("value")),
-            F.struct(F.lit("gender").alias("dimension"), back("gender").alias("value")),
+            F.struct(F.lit("race").alias("dimension"), _back("race").alias("value")),
+            F.struct(F.lit("gender").alias("dimension"), _back("gender").alias("value")),
             F.struct(F.lit("age_band").alias("dimension"), age_band("anchor_age").alias("value")),
             F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")))).alias("d")).select(*kept, "d.*")
 
@@ -271,6 +276,26 @@ def subgroup_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("n") < 50).alias("small"))
 
 
+def subgroup_metric_intervals(spark: SparkSession, data_dir: str, n_redraws: int = intervals.N_REDRAWS) -> DataFrame:
+    """How certain each model's ROC AUC and Brier score are, overall and by race, gender and age band."""
+    p = prepare(spark, data_dir)
+    # Written once, as sorting by range reads its input twice.
+    rows = materialize(_by_subgroup(p, _test_scores(p), "subject_id"), "subgroup-scores")
+    return intervals.metric_intervals(rows, ["model", "dimension", "value"], seed=splits.DEFAULT_SEED, n_redraws=n_redraws)
+
+
+def model_failure_slices(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Groups of test stays, by one or two inputs, written with the largest gap between predicted and
+    observed readmission first."""
+    p = prepare(spark, data_dir)
+    inputs = p.rows.where(F.col("split") == "test")
+    inputs = inputs.withColumns({c: _back(c) for c in encoding.input_columns(inputs)[1]})
+    found = slices.failure_slices(_test_scores(p), inputs, training.MODELS)
+    out_path = out_path or scratch_path(spark, "failure-slices")
+    write_parquet(found.orderBy(F.desc(F.abs("gap")), "model", "feature_1", "value_1", "feature_2", "value_2"), out_path)
+    return read_parquet(spark, out_path)
+
+
 def cross_validated_model_selection(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Five patient-level folds of the training stays; per model and setting, mean and standard
     deviation of the out-of-fold ROC AUC; the best mean is chosen per model."""

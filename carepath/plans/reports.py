@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carepath.functions.concepts import COMORBIDITY_CATEGORIES
 from carepath.models.encoding import EXCLUDED
 from carepath.operators import audits, codes, labs, medications, reports
-from carepath.operators import schema_checks, stay_audits
+from carepath.operators import drug_names, patterns, schema_checks, stay_audits
 from carepath.operators.utilization import prior_utilization
 from carepath.plans import features as fp
 from carepath.session import scratch_path
@@ -133,6 +133,11 @@ def comorbidity_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.comorbidity_prevalence(fp.cohort_of(spark, data_dir), fp.comorbidity_flags(spark, data_dir))
 
 
+def comorbidity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comorbidities that many cohort stays have together, against chance, with their readmission rates."""
+    return patterns.comorbidity_patterns(fp.cohort_of(spark, data_dir), fp.comorbidity_flags(spark, data_dir))
+
+
 def lab_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cohort stays with a last HbA1c, glucose and creatinine value."""
     return reports.lab_coverage_report(fp.cohort_of(spark, data_dir), fp.last_lab_values(spark, data_dir))
@@ -150,6 +155,11 @@ def medication_class_prevalence(spark: SparkSession, data_dir: str) -> DataFrame
                                                fp.medication_features(spark, data_dir))
 
 
+def drug_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drug text in use with the medicine it names, so that a medicine is counted once."""
+    return drug_names.drug_name_spellings(open_tables(spark, data_dir).table("prescriptions", ["drug"]))
+
+
 def admissions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions failing a usability rule, one row per failed rule."""
     return audits.admissions_quarantine(open_tables(spark, data_dir).admissions)
