@@ -127,8 +127,8 @@ def run_stream_labs(spark, args) -> int:
 
 def run_stream_cohort(spark, args) -> int:
     from carepath.streaming.cohort_stream import start_cohort_stream
-    q = start_cohort_stream(spark, args.admissions, args.diagnoses, args.checkpoint, args.state,
-                            args.result, available_now=not args.continuous)
+    q = start_cohort_stream(spark, args.admissions, args.diagnoses, args.checkpoint, args.result,
+                            available_now=not args.continuous, state_partitions=args.state_partitions)
     q.awaitTermination()
     return 0
 
@@ -197,9 +197,10 @@ def parser() -> argparse.ArgumentParser:
     scs.add_argument("--admissions", required=True)
     scs.add_argument("--diagnoses", required=True)
     scs.add_argument("--checkpoint", required=True)
-    scs.add_argument("--state", required=True)
     scs.add_argument("--result", required=True)
     scs.add_argument("--continuous", action="store_true")
+    scs.add_argument("--state-partitions", type=int, default=None,
+                     help="parts of the patients' state, fixed at the first start")
     scs.set_defaults(fn=run_stream_cohort)
     return p
 

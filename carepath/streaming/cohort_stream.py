@@ -1,98 +1,118 @@
 """The labelled diabetic cohort, maintained while admissions and diagnoses stream in.
 
-Both sources are read as file streams and unioned into one stream of envelopes, so a single query
-(one checkpoint) sees them in arrival order. Each micro-batch:
-
-1. lands its admissions and its diabetes diagnoses, the only ones that matter, in tables partitioned
-   by patient bucket and batch id (dynamic partition overwrite makes a replayed batch replace its
-   own files);
-2. finds the patients these rows touch and rebuilds their cohort rows from everything landed so
-   far, with the same operators as the batch job, reading only their buckets;
-3. writes the rebuilt rows of the touched patients, which replace their earlier ones.
-
-A stay enters once a matching diagnosis arrives, whichever came first, and labels of earlier
-stays change when a later stay of the patient arrives.
+Both sources are read as file streams and joined into one stream of arrivals, so a single query with one
+checkpoint sees them. Spark keeps each patient's stays, and which of them have a diabetes code, as
+checkpointed state. A micro-batch reads and writes the state of the patients in it, nothing that arrived
+before, and adds only the cohort rows that it changed to the result.
+
+A stay enters once a matching diagnosis arrives, whichever came first, and the label of the stay before it
+changes with it. An admission that arrives again replaces its earlier version, so a corrected discharge can
+also take a stay out of the cohort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carepath.functions.codes import diabetes_code_rule
+from carepath.functions.time import from_micros, to_micros
 from carepath.operators import cohort as cohort_ops
 from carepath.sources.schemas import FULL, declared_schema
-from carepath.streaming.snapshots import read_if_written, upsert
-
-ADM = cohort_ops.ADMISSION_COLUMNS
-DX = ["subject_id", "hadm_id", "icd_code", "icd_version"]
-N_BUCKETS = 64
+from carepath.streaming.last_labs import start_with_state_partitions
+from carepath.streaming.snapshots import upsert
 
-
-def envelope_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Admissions and diagnoses streams as one stream of (kind, admission struct, diagnosis struct)."""
-    def src(table, path):
-        return (spark.readStream.schema(declared_schema(table, list(FULL[table])))
-                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
-    adm_type = declared_schema("admissions", ADM)
-    dx_type = declared_schema("diagnoses_icd", DX)
-    adm = src("admissions", admissions_dir).select(
-        F.lit("admission").alias("kind"), F.struct(*ADM).alias("adm"),
-        F.lit(None).cast(dx_type).alias("dx"))
-    dx = src("diagnoses_icd", diagnoses_dir).select(
-        F.lit("diagnosis").alias("kind"), F.lit(None).cast(adm_type).alias("adm"),
-        F.struct(*DX).alias("dx"))
-    return adm.unionByName(dx)
+DETAILS = ["admitted", "discharged", "admission_type", "race", "insurance"]
+UNKNOWN = 2 ** 62  # stands for a missing time, which sorts last
+STATE = ("coded array<long>, stays array<long>, admitted array<long>, discharged array<long>, "
+         "admission_type array<string>, race array<string>, insurance array<string>")
+CHANGES = ("subject_id long, hadm_id long, kept boolean, admitted long, discharged long, admission_type string, "
+           "race string, insurance string, next_admitted long")
 
 
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64("subject_id"), F.lit(n_buckets)).cast("int")
+def arrivals(spark: SparkSession, admissions_dir: str, diagnoses_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Admissions, and diagnoses with a diabetes code, as one stream.
 
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
-                  result_dir: str, n_buckets: int = N_BUCKETS) -> None:
-    """Land one micro-batch and write the rebuilt cohort rows of the patients it touches."""
-    batch = batch.persist()
+    ``eligible`` tells whether an admission may be in the cohort; it is NULL for diagnoses.
+    """
+    def source(table: str, path: str) -> DataFrame:
+        rows = (spark.readStream.schema(declared_schema(table, list(FULL[table])))
+                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+        return rows.where("subject_id IS NOT NULL AND hadm_id IS NOT NULL")
+
+    def micros(time: str):
+        return F.coalesce(to_micros(time), F.lit(UNKNOWN))
+    admissions = source("admissions", admissions_dir).select(
+        "subject_id", "hadm_id", (~cohort_ops.death_or_expire() & ~cohort_ops.excluded_location()).alias("eligible"),
+        micros("admittime").alias("admitted"), micros("dischtime").alias("discharged"), "admission_type", "race", "insurance")
+    coded = source("diagnoses_icd", diagnoses_dir).where(diabetes_code_rule("icd_code", "icd_version")).select(
+        "subject_id", "hadm_id", F.lit(None).cast("boolean").alias("eligible"),
+        *[F.lit(UNKNOWN).alias(c) for c in DETAILS[:2]], *[F.lit(None).cast("string").alias(c) for c in DETAILS[2:]])
+    return admissions.unionByName(coded)
+
+
+def cohort_rows(stays: dict[int, tuple], coded: set[int]) -> dict[int, tuple]:
+    """Details of each stay with a diabetes code, and the admit time of the next such stay."""
+    order = sorted(coded & stays.keys(), key=lambda stay: (stays[stay][0], stay))
+    following = [stays[stay][0] for stay in order[1:]] + [UNKNOWN]
+    return {stay: (*stays[stay], admitted) for stay, admitted in zip(order, following)}
+
+
+def _update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    coded, stays = set(), {}
+    if state.exists:
+        known, ids, *details = state.get
+        coded, stays = set(known), dict(zip(ids, zip(*details)))
+    before = cohort_rows(stays, coded)
+    for frame in frames:
+        columns = [frame[c].tolist() for c in ["hadm_id", "eligible", *DETAILS]]
+        for stay, eligible, *details in zip(*columns):
+            if eligible is None:
+                coded.add(stay)
+            elif eligible:
+                stays[stay] = tuple(details)
+            else:
+                stays.pop(stay, None)
+    state.update((sorted(coded), list(stays), *([d[k] for d in stays.values()] for k in range(len(DETAILS)))))
+    after = cohort_rows(stays, coded)
+    rows = [(key[0], stay, True, *row) for stay, row in after.items() if before.get(stay) != row]
+    rows += [(key[0], stay, False, *before[stay]) for stay in before.keys() - after.keys()]
+    yield pd.DataFrame(rows, columns=["subject_id", "hadm_id", "kept", *DETAILS, "next_admitted"])
+
+
+def cohort_changes(arriving: DataFrame) -> DataFrame:
+    """Stream of changed cohort stays; ``kept`` is false for one that left the cohort."""
+    return arriving.groupBy("subject_id").applyInPandasWithState(
+        _update, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def publish(changes: DataFrame, batch_id: int, result_dir: str) -> None:
+    """Write one micro-batch of changes, labelled as in the batch job, to the result kept by ``hadm_id``."""
+    changes = changes.persist()  # read for the rows and for the keys that they replace
     try:
-        parts = {"admissions": batch.where(F.col("kind") == "admission").select("adm.*"),
-                 "diagnoses_icd": batch.where(F.col("kind") == "diagnosis").select("dx.*")
-                 .where(diabetes_code_rule("icd_code", "icd_version"))}
-        for name, df in parts.items():
-            (df.withColumn("bucket", _bucket(n_buckets)).withColumn("batch", F.lit(int(batch_id)))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "batch").parquet(f"{state_dir}/{name}"))
-        touched = (parts["admissions"].select("subject_id").unionByName(parts["diagnoses_icd"].select("subject_id"))
-                   .where("subject_id IS NOT NULL").distinct())
-        # The touched buckets are a few small integers (at most the bucket count).
-        buckets = [r[0] for r in touched.select(_bucket(n_buckets)).distinct().collect()]
-        if not buckets:
-            return
-
-        def landed(name: str, cols: list[str]) -> DataFrame:
-            rows = read_if_written(spark, f"{state_dir}/{name}")
-            if rows is None:
-                return spark.createDataFrame([], declared_schema(name, cols))
-            return rows.where(F.col("bucket").isin(buckets)).select(*cols).join(touched, "subject_id", "left_semi")
-
-        rebuilt = cohort_ops.cohort(landed("admissions", ADM), landed("diagnoses_icd", DX))
-        upsert(result_dir, batch_id, "subject_id", rebuilt, replaced_keys=touched)
+        times = {"admittime": "admitted", "dischtime": "discharged", "next_admittime": "next_admitted"}
+        rows = changes.where("kept").withColumns(
+            {name: F.when(F.col(c) != UNKNOWN, from_micros(c)) for name, c in times.items()})
+        upsert(result_dir, batch_id, "hadm_id", cohort_ops.label_cohort(rows), replaced_keys=changes)
     finally:
-        batch.unpersist()
+        changes.unpersist()
 
 
-def start_cohort_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str,
-                        checkpoint_dir: str, state_dir: str, result_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int = 1,
-                        n_buckets: int = N_BUCKETS) -> StreamingQuery:
-    """Start the stream; source progress lives in ``checkpoint_dir``, landed rows in ``state_dir``.
+def start_cohort_stream(spark: SparkSession, admissions_dir: str, diagnoses_dir: str, checkpoint_dir: str,
+                        result_dir: str, available_now: bool = True, max_files_per_trigger: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Start the stream; source progress and the patients' stays live in ``checkpoint_dir``.
 
-    A batch rereads the landed buckets of the patients it touches, so choose ``n_buckets`` well above the
-    number of patients in a usual batch, and keep it for the life of ``state_dir``.
+    Read the result with ``read_result(spark, result_dir, "hadm_id")``. ``state_partitions`` sizes the state on
+    the first start.
     """
-    stream = envelope_stream(spark, admissions_dir, diagnoses_dir, max_files_per_trigger)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, state_dir, result_dir, n_buckets)))
+    changes = cohort_changes(arrivals(spark, admissions_dir, diagnoses_dir, max_files_per_trigger))
+    writer = (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, batch_id: publish(batch, batch_id, result_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)

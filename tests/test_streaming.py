@@ -63,13 +63,39 @@ def test_cohort_stream_matches_batch(spark):
     # Diagnoses of every stay arrive before its admission row, and some twice.
     land(spark, dx_rows[:8], "diagnoses_icd", dx_dir)
     land(spark, adm_rows[:3], "admissions", adm_dir)
-    start_cohort_stream(spark, adm_dir, dx_dir, f"{base}/ckpt", f"{base}/state", f"{base}/result").awaitTermination()
-    mid = read_result(spark, f"{base}/result", "subject_id")
+    start_cohort_stream(spark, adm_dir, dx_dir, f"{base}/ckpt", f"{base}/result").awaitTermination()
+    mid = read_result(spark, f"{base}/result", "hadm_id")
     assert {r["hadm_id"] for r in mid.collect()} == {101, 102, 103}
     land(spark, dx_rows[8:] + dx_rows[:2], "diagnoses_icd", dx_dir)
     land(spark, adm_rows[3:], "admissions", adm_dir)
-    start_cohort_stream(spark, adm_dir, dx_dir, f"{base}/ckpt", f"{base}/state", f"{base}/result").awaitTermination()
-    got = read_result(spark, f"{base}/result", "subject_id")
+    start_cohort_stream(spark, adm_dir, dx_dir, f"{base}/ckpt", f"{base}/result").awaitTermination()
+    got = read_result(spark, f"{base}/result", "hadm_id")
     t = golden.tables(spark)
     want = C.cohort(t["admissions"], t["diagnoses_icd"])
     assert sorted_rows(got, C.COHORT_COLUMNS) == sorted_rows(want, C.COHORT_COLUMNS)
+
+
+def test_batch_writes_only_changed_stays(spark):
+    base = tempfile.mkdtemp(prefix="cohortchanges-")
+    adm_dir, dx_dir, result = f"{base}/adm", f"{base}/dx", f"{base}/result"
+
+    # Invented stays: three patients with one stay each, then changes to the first patient alone.
+    def stay(hadm, patient, month, location="HOME"):
+        start = datetime(2150, month, 1, 8)
+        return (hadm, patient, start, start.replace(day=5), None, "URGENT", None, None, location, "Medicare", None, None,
+                "WHITE", None, None, 0)
+
+    def run(*admissions):
+        land(spark, list(admissions), "admissions", adm_dir)
+        start_cohort_stream(spark, adm_dir, dx_dir, f"{base}/ckpt", result, state_partitions=2).awaitTermination()
+        return {r["hadm_id"]: r["days_to_next_admission"] for r in read_result(spark, result, "hadm_id").collect()}
+
+    land(spark, [(p, h, 1, "25000", 9) for p, h in ((1, 11), (1, 12), (1, 13), (2, 21), (3, 31))], "diagnoses_icd", dx_dir)
+    assert run(stay(11, 1, 1), stay(21, 2, 1), stay(31, 3, 1)) == {11: None, 21: None, 31: None}
+    before = spark.read.parquet(result).count()
+    assert run(stay(13, 1, 3)) == {11: 55, 13: None, 21: None, 31: None}
+    assert spark.read.parquet(result).count() == before + 2
+    assert run(stay(12, 1, 2)) == {11: 27, 12: 24, 13: None, 21: None, 31: None}
+    # The corrected discharge takes the stay out again.
+    assert run(stay(12, 1, 2, "HOSPICE")) == {11: 55, 13: None, 21: None, 31: None}
+    assert run(stay(13, 1, 3)) == {11: 55, 13: None, 21: None, 31: None}
