@@ -8,7 +8,7 @@
     python -m carepath.cli train-risk --data-dir DIR --model-dir DIR
     python -m carepath.cli score --data-dir DIR --model-dir DIR --out PATH
     python -m carepath.cli stream-labs --landing DIR --data-dir DIR --checkpoint DIR --result DIR
-    python -m carepath.cli stream-cohort --admissions DIR --diagnoses DIR --checkpoint DIR --state DIR --result DIR
+    python -m carepath.cli stream-cohort --admissions DIR --diagnoses DIR --checkpoint DIR --result DIR
 
 ``--master`` picks the Spark master for local runs; on a cluster, submit with spark-submit and
 leave it out. Reports printed here are small (one row, ten rows, one row per table).
