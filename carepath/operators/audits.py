@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carepath.functions.codes import diabetes_code_rule, normalise_code, strip_ws
 
@@ -43,27 +42,14 @@ def split_admissions(admissions: DataFrame) -> tuple[DataFrame, DataFrame]:
 def duplicate_rows(name: str, table: DataFrame) -> DataFrame:
     """rows, distinct_rows (all columns equal, NULL equal to NULL) and repeated_rows of a table.
 
-    Rows are first grouped on a 64-bit hash of all their columns, which shuffles 8 bytes per row
-    instead of the whole row. Equal rows always share a hash, so every row with a hash of its
-    own is distinct; only rows whose hash occurs more than once are grouped again on all their
-    columns, which keeps the count exact. Doubles are normalised so -0.0 and 0.0 hash alike.
+    Every row is sent once, to the partition that a hash of its columns names, and is counted there.
+    Most rows are distinct, so combining them before the exchange would only fill memory.
     """
     cols = table.columns
-    floats = {f.name for f in table.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    hashed_cols = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in floats else F.col(c)
-                   for c in cols]
-    hashed = table.withColumn("_h", F.xxhash64(*hashed_cols))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    shared = per_hash.where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(shared, "_h", "left_semi").drop("_h")
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    parts = (per_hash.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-                          F.count_if(F.col("_n") == 1).alias("lone"), F.lit(0).cast("bigint").alias("groups"))
-             .unionByName(groups.agg(F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("lone"),
-                                     F.count(F.lit(1)).alias("groups"))))
-    counts = parts.agg(F.sum("rows").alias("rows"), (F.sum("lone") + F.sum("groups")).alias("distinct_rows"))
-    return counts.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
-                         F.col("distinct_rows").cast("bigint"),
+    placed = table.withColumn("_place", F.hash(*cols)).repartition("_place")
+    groups = placed.groupBy("_place", *cols).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = groups.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return counts.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"), "distinct_rows",
                          (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"))
 
 

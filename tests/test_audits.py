@@ -1,4 +1,4 @@
-"""Duplicate counting against brute force on rows chosen to stress the hash-first grouping."""
+"""Duplicate counting against brute force on rows chosen to stress the grouping by all columns."""
 
 from __future__ import annotations
 

@@ -33,7 +33,8 @@ def test_no_pair_joins_or_python(spark, job):
         assert bad not in text, bad
 
 
-@pytest.mark.parametrize("job", [features.last_lab_values, features.build_features, reports.lab_summary_stats])
+@pytest.mark.parametrize("job", [features.last_lab_values, features.build_features, reports.lab_summary_stats,
+                                 reports.duplicate_row_audit])
 def test_one_lab_scan(spark, job):
     text = plan_text(job(spark, data_dir("sf0.01")))
     scans = re.findall(r"Location: \w+ \[[^\]]*labevents\.parquet\]", text)
