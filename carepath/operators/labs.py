@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from carepath.functions.concepts import LABELLED_ANALYTES, LAST_LAB_ANALYTES, WORST_DIRECTION
 
+ROWS_PER_PART = 250_000  # lab results that one task compares by id
+
 
 def analyte_of(items: dict[str, list[int]], itemid: str = "itemid") -> Column:
     """Analyte name for an item id, NULL for other items."""
@@ -118,9 +120,14 @@ def worst_lab_values(summary: DataFrame, directions: dict | None = None) -> Data
                     expr.alias("worst_value"), "n_values"))
 
 
-def distinct_lab_events(labevents: DataFrame) -> DataFrame:
-    """One row per labevent_id (rows sharing an id are exact copies of one result)."""
-    return labevents.dropDuplicates(["labevent_id"])
+def distinct_lab_events(labevents: DataFrame, key: str = "labevent_id") -> DataFrame:
+    """One row per result id (rows sharing an id are exact copies of one result).
+
+    Nearly all ids differ, so rows are dealt out by id before they are compared, in parts whose
+    size does not grow with the table.
+    """
+    parts = 1 + labevents.count() // ROWS_PER_PART
+    return labevents.repartition(parts, key).dropDuplicates([key])
 
 
 def lab_value_quantiles(labevents: DataFrame, analytes: dict[str, list[int]],
@@ -149,8 +156,8 @@ def lab_patient_reach(labevents: DataFrame) -> DataFrame:
 def lab_unit_audit(labevents: DataFrame, lab_feed: DataFrame) -> DataFrame:
     """Per item of both result tables, each result once: the stored units, the most common one (ties
     to the first in binary order) and how many results use another or none."""
-    own = labevents.select("labevent_id", "itemid", "valueuom").dropDuplicates(["labevent_id"])
-    sent = lab_feed.select("result_id", "itemid", "valueuom").dropDuplicates(["result_id"])
+    own = distinct_lab_events(labevents.select("labevent_id", "itemid", "valueuom"))
+    sent = distinct_lab_events(lab_feed.select("result_id", "itemid", "valueuom"), "result_id")
     per_unit = (own.select("itemid", "valueuom").unionByName(sent.select("itemid", "valueuom"))
                 .groupBy("itemid", "valueuom").agg(F.count(F.lit(1)).alias("n")))
     has_unit = F.col("valueuom").isNotNull()

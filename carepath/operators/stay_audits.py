@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.time import calendar_days
+from carepath.operators.labs import distinct_lab_events
 from carepath.operators.sequence import next_in_order
 
 
@@ -40,8 +41,8 @@ def lab_value_outliers(labevents: DataFrame, factor: float = 10.0, accuracy: int
     """Per lab item: results with a value (each labevent_id once), the approximate median, and
     how many values exceed ``factor`` times the median or are negative. Medians come from merged
     quantile sketches; the second pass compares every value with its item's median."""
-    vals = (labevents.where(F.col("valuenum").isNotNull()).select("labevent_id", "itemid", "valuenum")
-            .dropDuplicates(["labevent_id"]))
+    vals = distinct_lab_events(
+        labevents.where(F.col("valuenum").isNotNull()).select("labevent_id", "itemid", "valuenum"))
     med = vals.groupBy("itemid").agg(F.percentile_approx("valuenum", 0.5, accuracy).alias("median"),
                                      F.count(F.lit(1)).alias("n_values"))
     joined = vals.join(med, "itemid")
