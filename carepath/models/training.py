@@ -90,14 +90,22 @@ def fit_many(specs: list[tuple], parallelism: int = 4) -> list:
 
     Each fit is its own set of distributed Spark jobs; running a few at once keeps the cluster
     busy when single fits are small, as Spark's CrossValidator does with its parallelism option.
+    Specs that share a ``rows`` frame share one kept copy of it in the fixed layout.
     """
+    laid: dict[int, DataFrame] = {}
+    for _, rows, _ in specs:
+        if id(rows) not in laid:
+            laid[id(rows)] = in_fixed_layout(rows).persist()
+
     def one(spec):
         name, rows, setting = spec
-        return fit(name, rows, setting)
-    if parallelism <= 1 or len(specs) <= 1:
-        return [one(s) for s in specs]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(one, specs))
+        return estimator(name, setting).fit(laid[id(rows)])
+    try:
+        with ThreadPoolExecutor(max_workers=max(parallelism, 1)) as pool:
+            return list(pool.map(one, specs))
+    finally:
+        for rows in laid.values():
+            rows.unpersist()
 
 
 def full_model(encoder: PipelineModel, classifier) -> PipelineModel:

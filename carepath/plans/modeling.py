@@ -110,7 +110,8 @@ train_gradient_boosting = _train_job("gradient_boosting")
 
 def _fitted(p: Prepared, names=training.MODELS) -> dict:
     """The named models fitted on the training stays (fitted concurrently)."""
-    fits = training.fit_many([(n, p.part("train"), None) for n in names], len(names))
+    train = p.part("train")
+    fits = training.fit_many([(n, train, None) for n in names], len(names))
     return dict(zip(names, fits))
 
 
@@ -312,14 +313,16 @@ def cross_validated_model_selection(spark: SparkSession, data_dir: str, parallel
         rows = encoded[k].where(F.col("fold") != k)
         return splits.with_weights(rows, splits.class_weights(rows))
 
-    fits = training.fit_many([(n, fold_rows(k), s) for n, s, k in specs], parallelism)
+    others = {k: fold_rows(k) for k in range(splits.N_FOLDS)}
+    fits = training.fit_many([(n, others[k], s) for n, s, k in specs], parallelism)
     preds = None
     for (name, setting, fold), clf in zip(specs, fits):
         s = training.score(clf, encoded[fold].where(F.col("fold") == fold), name, p.odds).select(
             "model", F.lit(str(setting)).alias("setting"), F.lit(fold).alias("fold"),
             "probability", "readmitted_30d")
         preds = s if preds is None else preds.unionByName(s)
-    per_fold = metrics.grouped_auc(preds, ["model", "setting", "fold"])
+    # Written once, as the ranks behind the AUC read their input more than once.
+    per_fold = metrics.grouped_auc(materialize(preds, "fold-scores"), ["model", "setting", "fold"])
     summary = per_fold.groupBy("model", "setting").agg(
         F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
     # A handful of rows per model: rank them in one small window.
