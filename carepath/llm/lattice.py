@@ -28,7 +28,7 @@ VISITS = 4  # neighbouring cells that a vector visits in each table
 MISSED = 3e-5  # share of pairs at the least cosine that may meet in no table
 HOT_CELL = 4096  # members of a cell that are compared in one piece of work
 # Rough microseconds to send one visit of a cell, to fetch its vector, and to compare two vectors.
-_SEND, _FETCH, _COMPARE = 2.0, 5.0, 0.1
+_SEND, _FETCH, _COMPARE = 2.0, 5.0, 0.03
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -325,3 +325,8 @@ def test_archive_folders_may_use_any_name_of_s3(monkeypatch, scheme):
     warc.open_store(f"{scheme}://bucket/folder")
     warc.open_store("/shared/folder")
     assert asked == ["s3://bucket/folder", "file:///shared/folder"]
+
+
+def test_vectors_visit_few_more_cells_in_a_larger_table():
+    small, large = (lattice.choose_index(vectors, 0.9) for vectors in (10_000, 50_000))
+    assert large.tables * (1 + large.visits) <= 2 * small.tables * (1 + small.visits)
